@@ -1,55 +1,48 @@
 """Content digests and manifests that ignore row order and partitioning.
 
-A row is serialised column by column into an unambiguous text (null marker,
-length prefix, microsecond instants) and hashed. The table digest combines
-commutative aggregates of the row hashes - the count, two 64-bit hash sums
-kept as exact decimals, and the least and greatest row SHA-256 - so it is a
-single partial aggregate: each task reduces its rows to one record before the
-shuffle, whatever the table size or skew.
+Each row is hashed natively in the JVM (``xxhash64`` over every column plus a
+null flag per column, so a null never hashes like a missing value, and
+instants hash as microseconds). The table digest combines commutative
+aggregates of two independent row hashes - the count and two 64-bit hash sums
+kept as exact decimals - so it is a single partial aggregate: each task
+reduces its rows to one record before the shuffle, whatever the table size or
+skew, and no row text is ever built.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, MapType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import MapType
 
 
 class EmptyTableError(ValueError):
     """A digest of an empty table was asked for."""
 
 
-def _value_text(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
+def _hashable(df: DataFrame, name: str) -> Column:
     c = F.col(f"`{name}`")
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("string")
-    if isinstance(dtype, DateType):
-        return F.unix_date(c).cast("string")
-    if isinstance(dtype, (ArrayType, MapType, StructType)):
-        return F.to_json(c)
-    return c.cast("string")
-
-
-def row_text(df: DataFrame) -> Column:
-    """Unambiguous text of a row: per column ``N`` for null or
-    ``V<length>:<value>``, joined in schema order."""
-    parts = []
+    if isinstance(df.schema[name].dataType, MapType):
+        return F.array_sort(F.map_entries(c))
+    return c
+
+
+def row_hash_inputs(df: DataFrame) -> list[Column]:
+    """Every column followed by its null flag, in schema order."""
+    parts: list[Column] = []
     for f in df.schema.fields:
-        s = _value_text(df, f.name)
-        parts.append(F.when(s.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.length(s).cast("string"), F.lit(":"), s)))
-    return F.concat_ws("|", *parts)
+        parts += [_hashable(df, f.name), F.col(f"`{f.name}`").isNull()]
+    return parts
 
 
 def fingerprint_aggregates(df: DataFrame) -> list[Column]:
-    text = row_text(df)
-    sha = F.sha2(text, 256)
+    inputs = row_hash_inputs(df)
+    h1 = F.xxhash64(*inputs)
+    h2 = F.xxhash64(F.lit("riskloom-second-hash"), *inputs)
     return [
         F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.xxhash64(text).cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.conv(F.substring(sha, 1, 15), 16, 10).cast("decimal(38,0)")).alias("_h2"),
-        F.min(sha).alias("_min"),
-        F.max(sha).alias("_max"),
+        F.sum(h1.cast("decimal(38,0)")).alias("_h1"),
+        F.sum(h2.cast("decimal(38,0)")).alias("_h2"),
     ]
 
 
@@ -60,8 +53,6 @@ def fingerprint_column() -> Column:
             F.col("row_count").cast("string"),
             F.col("_h1").cast("string"),
             F.col("_h2").cast("string"),
-            F.col("_min"),
-            F.col("_max"),
         ),
         256,
     )

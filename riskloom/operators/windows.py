@@ -49,35 +49,36 @@ def trailing_stats(
     """
     names = list(windows)
     bucket_micros = int(bucket_seconds) * 1_000_000
-    t = F.unix_micros(F.col(time_col))
+    kinds = list(range(len(names) + 1))
 
+    # One pass over the points emits the row itself (kind 0) and one copy per
+    # window shifted forward by its length; payload columns ride only on kind 0.
+    kind = F.explode(F.array(*[F.lit(k) for k in kinds]))
+    shift = F.lit(0).cast("bigint")
+    for i, n in enumerate(names, start=1):
+        shift = F.when(F.col(KIND) == F.lit(i), F.lit(int(windows[n]) * 1_000_000)).otherwise(shift)
     if probes is None:
-        base = points.withColumn(KIND, F.lit(0)).withColumn(TSHIFT, t)
+        keep = {key, time_col, value_col}
+        source = points
         probe_kind = 0
     else:
-        base = points.select(key, time_col, value_col).withColumn(KIND, F.lit(0)).withColumn(TSHIFT, t)
+        keep = {key, time_col, value_col}
+        source = points.select(key, time_col, value_col)
         probe_kind = PROBE_KIND
-    narrow = points.select(F.col(key), t.alias("_x"), F.col(value_col))
-    parts = [base]
-    for i, n in enumerate(names, start=1):
-        shift = int(windows[n]) * 1_000_000
-        parts.append(
-            narrow.select(
-                F.col(key),
-                F.lit(i).alias(KIND),
-                (F.col("_x") + F.lit(shift)).alias(TSHIFT),
-                F.col(value_col),
-            )
-        )
+    exploded = source.select("*", kind.alias(KIND))
+    rows = exploded.select(
+        *[F.col(c) if c in keep else F.when(F.col(KIND) == 0, F.col(c)).alias(c) for c in source.columns],
+        F.col(KIND),
+        (F.unix_micros(F.col(time_col)) + shift).alias(TSHIFT),
+    )
     if probes is not None:
-        parts.append(probes.withColumn(KIND, F.lit(PROBE_KIND)).withColumn(TSHIFT, t))
-
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p, allowMissingColumns=True)
+        probe_rows = probes.withColumn(KIND, F.lit(PROBE_KIND)).withColumn(TSHIFT, F.unix_micros(F.col(time_col)))
+        rows = rows.unionByName(probe_rows, allowMissingColumns=True)
     rows = rows.withColumn(BUCKET, F.floor(F.col(TSHIFT) / F.lit(bucket_micros)))
+    # A single exchange on (key, bucket) feeds both the bucket totals and the
+    # running window, so the input is computed and shuffled once.
+    rows = rows.repartition(key, BUCKET)
 
-    kinds = list(range(len(names) + 1))
     value = F.col(value_col)
 
     def cnt(k: int) -> F.Column:
