@@ -181,3 +181,43 @@ def backfill_feature_dates(
         "feature_version",
         "event_date",
     )
+
+
+def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows split 70/15/15 by (event_time, id) without shuffling rows
+    into one task."""
+    from riskloom.operators import splits
+
+    return splits.chronological_split(_features(spark, tables_dir))
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class weights from the training split of the feature rows."""
+    from riskloom.operators import splits
+
+    features = _features(spark, tables_dir)
+    first_validation, first_test, _ = splits.split_bounds(features)
+    train = splits.assign_split(features, first_validation, first_test).where(F.col("split") == "train")
+    return splits.class_weights(train)
+
+
+def upsert_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies account change records by key and writes the merged accounts
+    table; returns it read back."""
+    from riskloom.operators import dimensions
+
+    t = Tables(spark, tables_dir)
+    merged = dimensions.upsert(t.accounts, t.account_updates, "id", "changed_at")
+    path = scratch_path(spark, "accounts")
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes accounts, merchants and transactions as a JSON-lines snapshot
+    and returns its manifest."""
+    from riskloom.sources import snapshot
+
+    t = Tables(spark, tables_dir)
+    tables = {"accounts": t.accounts, "merchants": t.merchants, "transactions": t.transactions}
+    return snapshot.write_snapshot(spark, tables, scratch_path(spark, "snapshot"))
