@@ -42,26 +42,24 @@ def _known_target() -> F.Column:
     return F.col("target_status").isin(*contract.ALERT_STATUSES)
 
 
-def status_changes(actions: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row per distinct status command with ``from_status``, ``accepted``
-    and ``event_type`` (``reopened``, ``status_changed`` or null)."""
-    cmds = distinct_actions(actions).where(F.col("kind") == "status")
-    alert_keys = alerts(scores).select(F.col("score_id").alias("_alert"), F.lit(True).alias("_has_alert"))
-    cmds = cmds.join(alert_keys, cmds["score_id"] == alert_keys["_alert"], "left").drop("_alert")
-    cmds = cmds.withColumn("_day", F.to_date("requested_at"))
+def fold_status_commands(cmds: DataFrame, order: list[F.Column], bucket: str, initial: F.Column) -> DataFrame:
+    """Applies each alert's status commands in ``order`` starting from the
+    state ``initial``; ``cmds`` holds ``score_id``, ``action_id``,
+    ``target_status`` and a boolean ``_has_alert``. Adds ``from_status``,
+    ``accepted`` and ``event_type``. ``bucket`` must be ascending in ``order``."""
     is_reset = F.col("target_status").isin("open", "closed")
-    key = F.struct(F.col("requested_at"), F.col("action_id"))
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
     folded = running_max_before(
         cmds,
         ["score_id"],
-        "_day",
-        [F.col("requested_at"), F.col("action_id")],
+        bucket,
+        order,
         {
             "_last_reset": F.when(is_reset, F.struct(key.alias("k"), F.col("target_status").alias("t"))),
             "_last_review": F.when(F.col("target_status") == "in_review", key),
         },
     )
-    reset_target = F.coalesce(F.col("_last_reset.t"), F.lit("open"))
+    reset_target = F.coalesce(F.col("_last_reset.t"), initial)
     review_after_reset = F.col("_last_review").isNotNull() & (
         F.col("_last_reset").isNull() | (F.col("_last_review") > F.col("_last_reset.k"))
     )
@@ -72,12 +70,26 @@ def status_changes(actions: DataFrame, scores: DataFrame) -> DataFrame:
         cond = (F.col("from_status") == a) & (F.col("target_status") == b)
         allowed = cond if allowed is None else (allowed | cond)
     out = folded.withColumn("from_status", F.when(has_alert, state))
-    accepted = has_alert & _known_target() & F.coalesce(allowed, F.lit(False))
-    out = out.withColumn("accepted", accepted)
+    out = out.withColumn("accepted", has_alert & _known_target() & F.coalesce(allowed, F.lit(False)))
     event = F.when(F.col("accepted") & (F.col("target_status") == "open"), F.lit("reopened")).when(
         F.col("accepted"), F.lit("status_changed")
     )
-    return out.withColumn("event_type", event).select(
+    return out.withColumn("event_type", event).drop("_last_reset", "_last_review")
+
+
+def _with_alert_flag(cmds: DataFrame, scores: DataFrame) -> DataFrame:
+    alert_keys = alerts(scores).select(F.col("score_id").alias("_alert"), F.lit(True).alias("_has_alert"))
+    return cmds.join(alert_keys, cmds["score_id"] == alert_keys["_alert"], "left").drop("_alert")
+
+
+def status_changes(actions: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row per distinct status command with ``from_status``, ``accepted``
+    and ``event_type`` (``reopened``, ``status_changed`` or null), commands
+    applied per alert in (requested_at, action_id) order from ``open``."""
+    cmds = _with_alert_flag(distinct_actions(actions).where(F.col("kind") == "status"), scores)
+    cmds = cmds.withColumn("_day", F.to_date("requested_at"))
+    out = fold_status_commands(cmds, [F.col("requested_at"), F.col("action_id")], "_day", F.lit("open"))
+    return out.select(
         "action_id",
         "score_id",
         "target_status",
@@ -89,18 +101,21 @@ def status_changes(actions: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def decisions(actions: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row per distinct decision command with ``accepted``."""
-    cmds = distinct_actions(actions).where(F.col("kind") == "decision")
-    alert_keys = alerts(scores).select(F.col("score_id").alias("_alert"), F.lit(True).alias("_has_alert"))
-    cmds = cmds.join(alert_keys, cmds["score_id"] == alert_keys["_alert"], "left").drop("_alert")
-    accepted = (
+def decision_accepted() -> F.Column:
+    """A decision is accepted on an existing alert (any status) with a known
+    outcome and a note of at most 2,000 characters."""
+    return (
         F.coalesce(F.col("_has_alert"), F.lit(False))
         & F.coalesce(F.col("outcome").isin(*contract.REVIEW_OUTCOMES), F.lit(False))
         & (F.col("note").isNull() | (F.length("note") <= F.lit(contract.MAX_NOTE_CHARS)))
     )
+
+
+def decisions(actions: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row per distinct decision command with ``accepted``."""
+    cmds = _with_alert_flag(distinct_actions(actions).where(F.col("kind") == "decision"), scores)
     return cmds.select(
-        "action_id", "score_id", "outcome", "note", "actor_ref", "requested_at", accepted.alias("accepted")
+        "action_id", "score_id", "outcome", "note", "actor_ref", "requested_at", decision_accepted().alias("accepted")
     )
 
 
