@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import quality, reporting, review
-from riskloom.session import prepare, scratch_path
+from riskloom.session import path_exists, prepare, scratch_path
 from riskloom.sources.tables import Tables
 
 
@@ -52,11 +51,10 @@ def run_review_job(spark: SparkSession, actions: DataFrame, scores: DataFrame, o
         ("decisions", decided, ["action_id"]),
         ("history", history, ["score_id", "event_type", "action_id"]),
     ):
-        try:
+        new = frame
+        if path_exists(spark, paths[name]):
             logged = spark.read.parquet(paths[name]).select(*keys)
             new = frame.join(logged, [frame[k].eqNullSafe(logged[k]) for k in keys], "left_anti")
-        except AnalysisException:
-            new = frame
         new.write.mode("append").parquet(paths[name])
     review.alert_state(actions, scores).write.mode("overwrite").parquet(paths["state"])
     return paths
