@@ -6,7 +6,7 @@ point-in-time features as Parquet partitioned by ``event_date``, writes a
 manifest with a content-based dataset id, and appends a run record to a runs
 table - also when the run fails. Validation is materialised once (persisted)
 and feeds both outputs; counts are gathered with ``Observation`` during the
-writes, so no extra pass over the data is needed.
+writes where each row passes once.
 """
 
 from __future__ import annotations
@@ -145,14 +145,15 @@ def run_feature_job(
         valid = classified.where(F.col("quarantine_reason").isNull()).select(
             *TRANSACTION_COLUMNS, "home_country", "home_region", "risk_tier"
         )
-        published = Observation("published")
-        features = feat.build_features(valid, bucket_seconds).observe(published, F.count(F.lit(1)).alias("rows"))
-        write_features(features, run.features_path)
-        run.published_rows = int(published.get["rows"])
+        write_features(feat.build_features(valid, bucket_seconds), run.features_path)
 
+        # The manifest describes what was written (read back), and its row
+        # count is the published count; the range-partitioned write samples
+        # its input first, so counting during the write would count twice.
         written = read_features(spark, run.features_path)
         manifest = lineage.dataset_manifest(written, source_id(run.input_fingerprints), contract.FEATURE_VERSION)
         manifest.coalesce(1).write.mode("overwrite").parquet(run.manifest_path)
+        run.published_rows = int(spark.read.parquet(run.manifest_path).first()["row_count"])
         run.status = "succeeded"
     except Exception as exc:
         run.status = "failed"
