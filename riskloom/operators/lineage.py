@@ -79,6 +79,17 @@ def fingerprint_value(df: DataFrame) -> tuple[int, str]:
     return int(row["row_count"]), row["fp"]
 
 
+def fingerprint_of(values: dict) -> str:
+    """The fingerprint from already gathered ``fingerprint_aggregates``
+    (for example an ``Observation`` taken while another job read the table)."""
+    import hashlib
+
+    if not values.get("row_count"):
+        raise EmptyTableError("cannot fingerprint an empty table")
+    text = "|".join(str(values[k]) for k in ("row_count", "_h1", "_h2"))
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
 def schema_text(df: DataFrame) -> str:
     return df.schema.simpleString()
 

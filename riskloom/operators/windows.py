@@ -50,6 +50,11 @@ def trailing_stats(
     names = list(windows)
     bucket_micros = int(bucket_seconds) * 1_000_000
     kinds = list(range(len(names) + 1))
+    # Sums run exactly over the decimal's unscaled value (a long), which keeps
+    # them in primitive arithmetic; ANSI mode fails loudly on overflow.
+    scale = points.schema[value_col].dataType.scale
+    unit = 10**scale
+    points = points.withColumn("_v", (F.col(value_col) * F.lit(unit)).cast("bigint"))
 
     # One pass over the points emits the row itself (kind 0) and one copy per
     # window shifted forward by its length; payload columns ride only on kind 0.
@@ -57,13 +62,12 @@ def trailing_stats(
     shift = F.lit(0).cast("bigint")
     for i, n in enumerate(names, start=1):
         shift = F.when(F.col(KIND) == F.lit(i), F.lit(int(windows[n]) * 1_000_000)).otherwise(shift)
+    keep = {key, time_col, "_v"}
     if probes is None:
-        keep = {key, time_col, value_col}
         source = points
         probe_kind = 0
     else:
-        keep = {key, time_col, value_col}
-        source = points.select(key, time_col, value_col)
+        source = points.select(key, time_col, "_v")
         probe_kind = PROBE_KIND
     exploded = source.select("*", kind.alias(KIND))
     rows = exploded.select(
@@ -79,7 +83,7 @@ def trailing_stats(
     # running window, so the input is computed and shuffled once.
     rows = rows.repartition(key, BUCKET)
 
-    value = F.col(value_col)
+    value = F.col("_v")
 
     def cnt(k: int) -> F.Column:
         return F.count_if(F.col(KIND) == F.lit(k))
@@ -110,7 +114,7 @@ def trailing_stats(
     )
     running = running.where(F.col(KIND) == F.lit(probe_kind))
 
-    zero = F.lit(0).cast("decimal(38,2)")
+    zero = F.lit(0).cast("bigint")
 
     def total_count(k: int) -> F.Column:
         return F.col(f"_pc{k}") + F.col(f"_rc{k}")
@@ -121,7 +125,7 @@ def trailing_stats(
     out = running
     for i, n in enumerate(names, start=1):
         out = out.withColumn(f"{n}_count", (total_count(0) - total_count(i)).cast("bigint")).withColumn(
-            f"{n}_sum", (total_sum(0) - total_sum(i)).cast("decimal(38,2)")
+            f"{n}_sum", ((total_sum(0) - total_sum(i)).cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{scale})")
         )
-    helper = [KIND, TSHIFT, BUCKET] + [f"_{p}{k}" for p in ("pc", "ps", "rc", "rs") for k in kinds]
+    helper = [KIND, TSHIFT, BUCKET, "_v"] + [f"_{p}{k}" for p in ("pc", "ps", "rc", "rs") for k in kinds]
     return out.drop(*helper)

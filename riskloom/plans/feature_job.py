@@ -92,10 +92,11 @@ def write_features(features: DataFrame, path: str) -> None:
     """Date-partitioned Parquet, rows of one date sorted by account and time so
     per-date scans for an account read contiguous row groups.
 
-    Range partitioning on (date, account, time) keeps files few and tasks
-    balanced: a busy date or account is split across tasks by time."""
+    A rebalance on the date lets adaptive execution split a busy date over
+    several tasks and merge small ones, so files stay few and large without a
+    sampling pass over the data."""
     (
-        features.repartitionByRange("event_date", "account_id", "event_time")
+        features.hint("rebalance", "event_date")
         .sortWithinPartitions("event_date", "account_id", "event_time")
         .write.mode("overwrite")
         .partitionBy("event_date")
@@ -124,12 +125,16 @@ def run_feature_job(
         transactions = conform(transactions, "transactions")
         accounts = conform(accounts, "accounts")
         merchants = conform(merchants, "merchants")
-        for name, df in (("accounts", accounts), ("merchants", merchants), ("transactions", transactions)):
-            run.input_fingerprints[name] = lineage.fingerprint_value(df)[1]
-
-        seen = Observation("input")
-        observed = transactions.observe(seen, F.count(F.lit(1)).alias("rows"))
-        classified = quality.classify_transactions(observed, accounts, merchants).persist(StorageLevel.MEMORY_AND_DISK)
+        # Input digests are gathered while validation reads the inputs, so
+        # fingerprinting costs no extra pass over them.
+        digests = {name: Observation(name) for name in ("accounts", "merchants", "transactions")}
+        observed = {
+            name: df.observe(digests[name], *lineage.fingerprint_aggregates(df))
+            for name, df in (("accounts", accounts), ("merchants", merchants), ("transactions", transactions))
+        }
+        classified = quality.classify_transactions(
+            observed["transactions"], observed["accounts"], observed["merchants"]
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
         rejected = Observation("rejected")
         (
@@ -139,7 +144,9 @@ def run_feature_job(
             .write.mode("overwrite")
             .parquet(run.quarantine_path)
         )
-        run.processed_rows = int(seen.get["rows"])
+        for name, obs in digests.items():
+            run.input_fingerprints[name] = lineage.fingerprint_of(obs.get)
+        run.processed_rows = int(digests["transactions"].get["row_count"])
         run.rejected_rows = int(rejected.get["rows"])
 
         valid = classified.where(F.col("quarantine_reason").isNull()).select(

@@ -43,6 +43,7 @@ def test_dataset_id_ignores_output_path_and_runs_are_recorded(spark, tmp_dir, sf
     assert run.status == "succeeded" and run.processed_rows == run.rejected_rows + run.published_rows
     assert run.processed_rows == t.transactions.count()
     assert set(run.input_fingerprints) == {"accounts", "merchants", "transactions"}
+    assert run.input_fingerprints["transactions"] == lineage.fingerprint_value(t.transactions)[1]
 
 
 def test_failed_run_is_recorded(spark, tmp_dir, sf0001):
