@@ -104,8 +104,17 @@ def write_features(features: DataFrame, path: str) -> None:
     )
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*feat.FEATURE_DATASET_COLUMNS)
+def read_features(
+    spark: SparkSession, path: str, start_date: dt.date | None = None, end_date: dt.date | None = None
+) -> DataFrame:
+    """The published feature rows, distributed; an inclusive date range
+    prunes whole ``event_date`` partitions at the scan."""
+    rows = spark.read.parquet(path)
+    if start_date is not None:
+        rows = rows.where(F.col("event_date") >= F.lit(start_date))
+    if end_date is not None:
+        rows = rows.where(F.col("event_date") <= F.lit(end_date))
+    return rows.select(*feat.FEATURE_DATASET_COLUMNS)
 
 
 def run_feature_job(

@@ -55,6 +55,34 @@ def read_json_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def read_raw_jsonl(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Reads raw JSON lines of ``table`` with its fixed schema, keeping every
+    line: a line that does not parse, or whose values do not fit the schema,
+    is kept with its text in ``_corrupt_record`` and nulls elsewhere, so the
+    validation that follows can quarantine it instead of losing it."""
+    prepare(spark)
+    schema = schema_of(table)
+    as_text = ", ".join(
+        f"{f.name} string" if isinstance(f.dataType, (DecimalType, TimestampType)) else f"{f.name} {f.dataType.simpleString()}"
+        for f in schema.fields
+    )
+    raw = (
+        spark.read.schema(f"{as_text}, _corrupt_record string")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(path)
+    )
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, TimestampType):
+            c = F.coalesce(F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)), c.try_cast("timestamp"))
+        elif isinstance(f.dataType, DecimalType):
+            c = c.try_cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return raw.select(*cols, "_corrupt_record")
+
+
 def snapshot_id(entries: list[tuple[str, int, str]]) -> str:
     text = "\n".join(f"{name}\t{count}\t{fp}" for name, count, fp in sorted(entries))
     return hashlib.sha256(text.encode("utf-8")).hexdigest()

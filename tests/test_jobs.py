@@ -96,3 +96,25 @@ def test_review_job_reapplied_adds_nothing(spark, tmp_dir, sf001):
     counts = {k: spark.read.parquet(paths[k]).count() for k in ("decisions", "history")}
     reviews.run_review_job(spark, t.review_actions, t.risk_scores, tmp_dir)
     assert counts == {k: spark.read.parquet(paths[k]).count() for k in ("decisions", "history")}
+
+
+def test_raw_jsonl_keeps_malformed_lines(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "raw")
+    os.makedirs(path)
+    with open(os.path.join(path, "part.jsonl"), "w") as fh:
+        fh.write('{"id":"a","amount":"12.30","event_time":"2025-01-01T00:00:00.000001Z"}\n')
+        fh.write('{"id":"b","amount":\n')
+    rows = snapshot.read_raw_jsonl(spark, path, "transactions").orderBy("id").collect()
+    assert len(rows) == 2
+    good = [r for r in rows if r.id == "a"][0]
+    assert str(good.amount) == "12.30" and good.event_time == dt.datetime(2025, 1, 1, 0, 0, 0, 1)
+    assert any(r._corrupt_record for r in rows if r.id is None)
+
+
+def test_feature_reads_prune_dates(spark, tmp_dir, sf0001):
+    t = Tables(spark, sf0001)
+    run = feature_job.run_feature_job(spark, t.transactions, t.accounts, t.merchants, os.path.join(tmp_dir, "p"))
+    some = feature_job.read_features(spark, run.features_path, dt.date(2025, 2, 1), dt.date(2025, 2, 28))
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    assert {r.event_date.month for r in some.select("event_date").distinct().collect()} == {2}
