@@ -291,12 +291,10 @@ def dashboard_summary(
     band = risk_band(F.col("probability"))
     bands = s.agg(*[F.count_if(band == F.lit(b)).cast("bigint").alias(b) for b in contract.RISK_BAND_NAMES])
     outcomes = _outcome_counts(valid_tx, scores, actions, start, end)
-    one = F.lit(1)
-    joined = (
-        totals.withColumn("_k", one)
-        .join(bands.withColumn("_k", one), "_k")
-        .join(outcomes.withColumn("_k", one), "_k")
-    )
+    # Three one-row parts with disjoint columns: stack them and take each
+    # column's only value, which needs no join.
+    parts = totals.unionByName(bands, allowMissingColumns=True).unionByName(outcomes, allowMissingColumns=True)
+    joined = parts.agg(*[F.first(c, ignorenulls=True).alias(c) for c in parts.columns])
     return joined.select(
         "transactions",
         "alerts",
