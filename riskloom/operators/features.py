@@ -38,6 +38,40 @@ FEATURE_DATASET_COLUMNS = [
 ]
 
 
+# Bucket widths that divide a day, from finest to coarsest.
+BUCKET_WIDTHS = (60, 300, 900, 3_600, 21_600, 86_400)
+
+
+def bucket_seconds_for(rows: int, span_seconds: float, target_rows: int = 5_000_000, hot_share: float = 1 / 3) -> int:
+    """Time-bucket width for the trailing windows.
+
+    One key may hold ``hot_share`` of all rows; spread evenly over the time
+    span, a bucket of width ``b`` then holds ``hot_share * rows * b / span``
+    of them in one task. The coarsest width that keeps that under
+    ``target_rows`` is chosen: coarse buckets mean fewer, larger tasks on
+    small data, fine buckets keep a hot key spread out on large data."""
+    if rows <= 0 or span_seconds <= 0:
+        return BUCKET_WIDTHS[-1]
+    limit = span_seconds * target_rows / (hot_share * rows)
+    fitting = [w for w in BUCKET_WIDTHS if w <= limit]
+    return fitting[-1] if fitting else BUCKET_WIDTHS[0]
+
+
+def shape_aggregates(time_col: str = "event_time") -> list[F.Column]:
+    """Row count and time span: what ``bucket_seconds_for`` needs."""
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.min(time_col).alias("first"),
+        F.max(time_col).alias("last"),
+    ]
+
+
+def bucket_seconds_from(shape: dict) -> int:
+    if not shape.get("rows") or shape.get("first") is None:
+        return BUCKET_WIDTHS[-1]
+    return bucket_seconds_for(int(shape["rows"]), (shape["last"] - shape["first"]).total_seconds())
+
+
 def mean_or_zero(total: F.Column, count: F.Column) -> F.Column:
     """Exact decimal sum over count as a double; 0 for an empty window."""
     return F.when(count > 0, total.cast("double") / count.cast("double")).otherwise(F.lit(0.0))

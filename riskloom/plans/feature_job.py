@@ -123,9 +123,12 @@ def run_feature_job(
     accounts: DataFrame,
     merchants: DataFrame,
     output_dir: str,
-    bucket_seconds: int = 3_600,
+    bucket_seconds: int | None = None,
 ) -> FeatureRun:
-    """Run the whole batch job into ``output_dir``; always appends a run record."""
+    """Run the whole batch job into ``output_dir``; always appends a run record.
+
+    ``bucket_seconds`` (the trailing windows' time bucket) is chosen from the
+    input's row count and time span unless given."""
     prepare(spark)
     run = FeatureRun(output_dir=output_dir, **layout(output_dir))
     run.started_at = _now()
@@ -141,6 +144,8 @@ def run_feature_job(
             name: df.observe(digests[name], *lineage.fingerprint_aggregates(df))
             for name, df in (("accounts", accounts), ("merchants", merchants), ("transactions", transactions))
         }
+        shape = Observation("shape")
+        observed["transactions"] = observed["transactions"].observe(shape, *feat.shape_aggregates())
         classified = quality.classify_transactions(
             observed["transactions"], observed["accounts"], observed["merchants"]
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -161,7 +166,8 @@ def run_feature_job(
         valid = classified.where(F.col("quarantine_reason").isNull()).select(
             *TRANSACTION_COLUMNS, "home_country", "home_region", "risk_tier"
         )
-        write_features(feat.build_features(valid, bucket_seconds), run.features_path)
+        width = bucket_seconds or feat.bucket_seconds_from(shape.get)
+        write_features(feat.build_features(valid, width), run.features_path)
 
         # The manifest describes what was written (read back), and its row
         # count is the published count; the range-partitioned write samples
@@ -191,7 +197,7 @@ def backfill_feature_dates(
     features_path: str,
     start_date: dt.date,
     end_date: dt.date,
-    bucket_seconds: int = 3_600,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Recompute and replace only the ``event_date`` partitions in
     ``[start_date, end_date]``; other partitions stay untouched.
@@ -210,6 +216,8 @@ def backfill_feature_dates(
         & (F.col("event_time") >= F.lit(lookback.isoformat(sep=" ")).cast("timestamp"))
         & (F.col("event_time") < F.lit(upper.isoformat(sep=" ")).cast("timestamp"))
     ).select(*TRANSACTION_COLUMNS, "home_country", "home_region", "risk_tier")
+    if bucket_seconds is None:
+        bucket_seconds = feat.bucket_seconds_from(transactions.agg(*feat.shape_aggregates()).first().asDict())
     rows = feat.build_features(valid, bucket_seconds).where(
         F.col("event_date").between(F.lit(start_date), F.lit(end_date))
     )
