@@ -77,7 +77,7 @@ def test_daily_alert_stream_counts_every_score_once(spark, tmp_dir, sf001):
     assert_same(got, sf001, reference_sql("stream_daily_alert_counts"))
 
 
-def test_daily_alert_query_matches_reference(spark, sf001):
+def test_daily_alert_query_matches_brute_force_sql(spark, sf001):
     assert_same(streams.stream_daily_alert_counts(spark, sf001), sf001, reference_sql("stream_daily_alert_counts"))
 
 
