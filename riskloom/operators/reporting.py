@@ -304,3 +304,44 @@ def dashboard_summary(
         contract.UNLABELED,
         "daily",
     )
+
+
+def merchant_alert_summary(valid_tx: DataFrame, merchants: DataFrame, scores: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per merchant with valid transactions: how many there are, how many
+    raised an alert, the amount at risk, the alert rate and how many alerts
+    analysts confirmed as fraud (latest decision). All parts are partial
+    aggregates, so a merchant holding a large share of the rows is still
+    reduced per task before the shuffle."""
+    tx = valid_tx.select(F.col("id").alias("_tx"), "merchant_id", "amount")
+    alerted = _alerted_transactions(scores)
+    latest = review.latest_decisions(actions, scores).where(F.col("outcome") == "confirmed_fraud")
+    confirmed = (
+        review.alerts(scores)
+        .join(latest.select("score_id"), "score_id", "left_semi")
+        .select(F.col("transaction_id").alias("_ctx"))
+        .distinct()
+        .withColumn("_confirmed", F.lit(True))
+    )
+    rows = tx.join(alerted, tx["_tx"] == alerted["_atx"], "left").join(
+        confirmed, tx["_tx"] == confirmed["_ctx"], "left"
+    )
+    is_alert = F.coalesce(F.col("_alerted"), F.lit(False))
+    per_merchant = rows.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(is_alert).alias("alerts"),
+        F.coalesce(F.sum(F.when(is_alert, F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias("amount_at_risk"),
+        F.count_if(is_alert & F.coalesce(F.col("_confirmed"), F.lit(False))).alias("confirmed_fraud"),
+    )
+    mer = merchants.select(
+        F.col("id").alias("_mer"), F.col("external_ref").alias("merchant_ref"), "risk_tier"
+    ).dropDuplicates(["_mer"])
+    return per_merchant.join(mer, per_merchant["merchant_id"] == mer["_mer"], "left").select(
+        "merchant_id",
+        "merchant_ref",
+        "risk_tier",
+        F.col("transactions").cast("bigint"),
+        F.col("alerts").cast("bigint"),
+        "amount_at_risk",
+        (F.col("alerts") / F.col("transactions")).alias("alert_rate"),
+        F.col("confirmed_fraud").cast("bigint"),
+    )

@@ -116,3 +116,9 @@ def daily_volume(spark: SparkSession, tables_dir: str, start=None, end=None) ->
 def dashboard_summary(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reporting.dashboard_summary(_valid(t), t.risk_scores, t.review_actions, start, end)
+
+
+def merchant_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert volume, amount at risk and confirmed fraud per merchant."""
+    t = Tables(spark, tables_dir)
+    return reporting.merchant_alert_summary(_valid(t), t.merchants, t.risk_scores, t.review_actions)
