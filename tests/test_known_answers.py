@@ -245,3 +245,25 @@ def test_redaction_at_any_depth(spark):
     assert got[1].parsed is False and got[1].body is None
     again = P.redact_payloads(payloads(spark, [got[0].body])).first()
     assert json.loads(again.body) == doc
+
+
+def test_payload_history_respects_arrival_and_event_time(spark):
+    from riskloom.operators import ingest
+
+    t = dt.datetime(2025, 7, 1, 10, 0)
+    rows = [
+        (1, ACC, t, Decimal("10.00")),
+        (2, ACC, t - dt.timedelta(minutes=30), Decimal("20.00")),  # late: arrives after seq 1, happened before it
+        (3, ACC, t + dt.timedelta(minutes=20), Decimal("30.00")),
+        (4, ACC, t - dt.timedelta(hours=1), Decimal("40.00")),  # later still, earliest event
+        (5, MER, t, Decimal("50.00")),  # another account
+        (6, ACC, t + dt.timedelta(minutes=20), Decimal("60.00")),  # same instant as seq 3: not counted
+    ]
+    created = spark.createDataFrame(rows, "seq bigint, account_id string, event_time timestamp, amount decimal(18,2)")
+    got = {r.seq: (r.p_count_1h, r.p_count_30d, r.p_sum_30d) for r in ingest.payload_history(created).collect()}
+    assert got[2] == (0, 0, Decimal("0.00"))
+    assert got[3] == (2, 2, Decimal("30.00"))
+    assert got[4] == (0, 0, Decimal("0.00"))
+    assert got[6] == (2, 3, Decimal("70.00"))  # seq 3 shares its instant; seq 4 is over an hour old
+    assert got.get(1, (0, 0, Decimal("0.00"))) == (0, 0, Decimal("0.00"))
+    assert got.get(5, (0, 0, Decimal("0.00"))) == (0, 0, Decimal("0.00"))
