@@ -14,7 +14,7 @@ there or it already was there), and an ``in_review`` command only changes an
 earlier open/closed command (``open`` when none), turned into ``in_review``
 when that is ``open`` and an ``in_review`` command came after it. Both
 "latest earlier" values are running maxima, which ``ordered`` computes per
-(alert, day) without putting a busy alert into one task.
+(alert, minute) without putting a busy alert into one task.
 """
 
 from __future__ import annotations
@@ -38,6 +38,12 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
     return actions.dropDuplicates(["action_id"])
 
 
+def _minute(ts: F.Column) -> F.Column:
+    """Minute bucket of an instant: orders like the instant and spreads one
+    busy alert's commands over many tasks."""
+    return F.floor(F.unix_micros(ts) / F.lit(60_000_000))
+
+
 def _known_target() -> F.Column:
     return F.col("target_status").isin(*contract.ALERT_STATUSES)
 
@@ -87,8 +93,8 @@ def status_changes(actions: DataFrame, scores: DataFrame) -> DataFrame:
     and ``event_type`` (``reopened``, ``status_changed`` or null), commands
     applied per alert in (requested_at, action_id) order from ``open``."""
     cmds = _with_alert_flag(distinct_actions(actions).where(F.col("kind") == "status"), scores)
-    cmds = cmds.withColumn("_day", F.to_date("requested_at"))
-    out = fold_status_commands(cmds, [F.col("requested_at"), F.col("action_id")], "_day", F.lit("open"))
+    cmds = cmds.withColumn("_minute", _minute(F.col("requested_at")))
+    out = fold_status_commands(cmds, [F.col("requested_at"), F.col("action_id")], "_minute", F.lit("open"))
     return out.select(
         "action_id",
         "score_id",
@@ -155,11 +161,11 @@ def audit_history(actions: DataFrame, scores: DataFrame) -> DataFrame:
         F.col("requested_at").alias("created_at"),
         F.lit(1).alias("_rank"),
     )
-    events = created.unionByName(moved).unionByName(decided).withColumn("_day", F.to_date("created_at"))
+    events = created.unionByName(moved).unionByName(decided).withColumn("_minute", _minute(F.col("created_at")))
     numbered = positions(
         events,
         ["score_id"],
-        "_day",
+        "_minute",
         [F.col("created_at"), F.col("_rank"), F.col("action_id").asc_nulls_first()],
     )
     return numbered.select(
