@@ -14,9 +14,14 @@ from riskloom.streaming import alerts, reviews, validation
 from .oracle import assert_same, duck, normalise
 
 
-def land_in_parts(source: str, folder: str, table: str, parts: int, first: int = 0, last: int | None = None) -> None:
-    """Writes ``table`` as ``parts`` consecutive files, oldest first."""
+def land_in_parts(
+    source: str, folder: str, table: str, parts: int, first: int = 0, last: int | None = None, order_by: str | None = None
+) -> None:
+    """Writes ``table`` as ``parts`` consecutive files, oldest first
+    (optionally in ``order_by`` order, the arrival order a stream assumes)."""
     data = pq.read_table(source)
+    if order_by:
+        data = data.sort_by(order_by)
     n = data.num_rows
     bounds = [round(i * n / parts) for i in range(parts + 1)]
     last = parts if last is None else last
@@ -148,3 +153,26 @@ def test_review_stream_replayed_batch_adds_nothing(spark, tmp_dir, sf001):
     commands, _ = reviews.apply_batch(batch, seen, state, scores)
     write_partition(commands, paths["commands"], 1)
     assert spark.read.parquet(paths["commands"]).count() == before
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_stream_equals_one_batch(spark, tmp_dir, folder):
+    from riskloom.plans import online
+    from riskloom.streaming import ingest as ingest_stream
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    t = Tables(spark, tables)
+    no_model = online.ServingModel("m-missing", None, None, None)
+    batch_out = os.path.join(tmp_dir, "batch")
+    online.run_ingest_batch(spark, t.payloads, t, no_model, batch_out, 0)
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    land_in_parts(os.path.join(tables, "payloads.parquet"), landing, "payloads", 3, order_by="seq")
+    paths = ingest_stream.run_ingest_stream(
+        spark, landing, t, no_model, os.path.join(tmp_dir, "stream"), max_files_per_trigger=1
+    )
+    cols = ["seq", "transaction_id", "disposition", "failure_code", "model_version_id", "features", "payload_hash"]
+    got = spark.read.parquet(paths["results"])
+    assert got.select("batch_id").distinct().count() == 3
+    want = normalise([tuple(r) for r in spark.read.parquet(batch_out).select(*cols).collect()])
+    assert normalise([tuple(r) for r in got.select(*cols).collect()]) == want
