@@ -267,3 +267,23 @@ def test_payload_history_respects_arrival_and_event_time(spark):
     assert got[6] == (2, 3, Decimal("70.00"))  # seq 3 shares its instant; seq 4 is over an hour old
     assert got.get(1, (0, 0, Decimal("0.00"))) == (0, 0, Decimal("0.00"))
     assert got.get(5, (0, 0, Decimal("0.00"))) == (0, 0, Decimal("0.00"))
+
+
+def test_typed_redaction_walks_structs_arrays_and_maps(spark):
+    # Made-up sensitive values for the test.
+    schema = (
+        "id string, amount string, Token string, "
+        "card struct<Card_Number:string, brand:string>, "
+        "items array<struct<pin:string, sku:string>>, "
+        "extra map<string,string>"
+    )
+    df = spark.createDataFrame(
+        [("1", "10.00", "tok-1", ("4111111111111111", "visa"), [("1234", "a")], {"CVV": "999", "note": "x"})], schema
+    )
+    r = P.redact_columns(df).first()
+    assert r.amount == "10.00" and r.Token == "[REDACTED]"
+    assert r.card.Card_Number == "[REDACTED]" and r.card.brand == "visa"
+    assert r["items"][0].pin == "[REDACTED]" and r["items"][0].sku == "a"
+    assert r.extra == {"CVV": "[REDACTED]", "note": "x"}
+    again = P.redact_columns(P.redact_columns(df)).first()
+    assert again == r
