@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 
 class EmptyTableError(ValueError):
@@ -32,6 +32,9 @@ def row_hash_inputs(df: DataFrame) -> list[Column]:
     parts: list[Column] = []
     for f in df.schema.fields:
         parts += [_hashable(df, f.name), F.col(f"`{f.name}`").isNull()]
+        if isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            # Hashing skips nulls inside a nested value; its text shows them.
+            parts.append(F.to_json(F.struct(_hashable(df, f.name).alias("value")), {"ignoreNullFields": "false"}))
     return parts
 
 

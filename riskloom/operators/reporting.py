@@ -34,6 +34,8 @@ def _ts(value) -> F.Column:
 
 def in_range(col: F.Column, start, end) -> F.Column:
     """``start <= col < end``; a missing bound is open."""
+    if start is not None and end is not None and start >= end:
+        raise ValueError("start must be before end")
     cond = F.lit(True)
     if start is not None:
         cond = cond & (col >= _ts(start))

@@ -50,11 +50,10 @@ def trailing_stats(
     names = list(windows)
     bucket_micros = int(bucket_seconds) * 1_000_000
     kinds = list(range(len(names) + 1))
-    # Sums run exactly over the decimal's unscaled value (a long), which keeps
-    # them in primitive arithmetic; ANSI mode fails loudly on overflow.
+    # Sums of decimals have ten more digits than the values, so no account's
+    # total overflows.
     scale = points.schema[value_col].dataType.scale
-    unit = 10**scale
-    points = points.withColumn("_v", (F.col(value_col) * F.lit(unit)).cast("bigint"))
+    points = points.withColumn("_v", F.col(value_col))
 
     # One pass over the points emits the row itself (kind 0) and one copy per
     # window shifted forward by its length; payload columns ride only on kind 0.
@@ -114,7 +113,7 @@ def trailing_stats(
     )
     running = running.where(F.col(KIND) == F.lit(probe_kind))
 
-    zero = F.lit(0).cast("bigint")
+    zero = F.lit(0).cast(points.schema["_v"].dataType)
 
     def total_count(k: int) -> F.Column:
         return F.col(f"_pc{k}") + F.col(f"_rc{k}")
@@ -125,7 +124,7 @@ def trailing_stats(
     out = running
     for i, n in enumerate(names, start=1):
         out = out.withColumn(f"{n}_count", (total_count(0) - total_count(i)).cast("bigint")).withColumn(
-            f"{n}_sum", ((total_sum(0) - total_sum(i)).cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{scale})")
+            f"{n}_sum", (total_sum(0) - total_sum(i)).cast(f"decimal(38,{scale})")
         )
     helper = [KIND, TSHIFT, BUCKET, "_v"] + [f"_{p}{k}" for p in ("pc", "ps", "rc", "rs") for k in kinds]
     return out.drop(*helper)

@@ -171,7 +171,7 @@ def backfill_feature_dates(
     run = feature_job.run_feature_job(spark, tx, acc, mer, scratch_path(spark, "features"))
     if start_date is None or end_date is None:
         start_date, end_date = default_backfill_range(feature_job.read_features(spark, run.features_path))
-    rows = feature_job.backfill_feature_dates(spark, tx, acc, mer, run.features_path, start_date, end_date)
+    rows = feature_job.backfill_feature_dates(spark, tx, acc, mer, run.features_path, start_date, end_date, manifest_path=run.manifest_path)
     return rows.select(
         "id",
         "account_id",

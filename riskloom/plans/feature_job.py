@@ -4,9 +4,8 @@
 schemas, writes quarantined rows with their reason, writes the eight
 point-in-time features as Parquet partitioned by ``event_date``, writes a
 manifest with a content-based dataset id, and appends a run record to a runs
-table - also when the run fails. Validation is materialised once (persisted)
-and feeds both outputs; counts are gathered with ``Observation`` during the
-writes where each row passes once.
+table - also when the run fails. Validated rows are written once to the shared
+scratch folder and feed both outputs.
 """
 
 from __future__ import annotations
@@ -15,14 +14,13 @@ import datetime as dt
 import hashlib
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import contract
 from riskloom.operators import features as feat
 from riskloom.operators import lineage, quality
-from riskloom.session import prepare
+from riskloom.session import prepare, scratch_path
 from riskloom.sources.tables import TRANSACTION_COLUMNS, conform
 
 RUN_SCHEMA = (
@@ -88,8 +86,9 @@ def append_run_record(spark: SparkSession, run: FeatureRun) -> DataFrame:
     return record
 
 
-def write_features(features: DataFrame, path: str) -> None:
-    """Date-partitioned Parquet, rows of one date sorted by account and time so
+def write_features(features: DataFrame, path: str, replace_dates: bool = False) -> None:
+    """Date-partitioned Parquet (with ``replace_dates`` only the dates that have
+    rows are replaced), rows of one date sorted by account and time so
     per-date scans for an account read contiguous row groups.
 
     A rebalance on the date lets adaptive execution split a busy date over
@@ -99,6 +98,7 @@ def write_features(features: DataFrame, path: str) -> None:
         features.hint("rebalance", "event_date")
         .sortWithinPartitions("event_date", "account_id", "event_time")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if replace_dates else "static")
         .partitionBy("event_date")
         .parquet(path)
     )
@@ -132,41 +132,31 @@ def run_feature_job(
     prepare(spark)
     run = FeatureRun(output_dir=output_dir, **layout(output_dir))
     run.started_at = _now()
-    classified = None
     try:
         transactions = conform(transactions, "transactions")
         accounts = conform(accounts, "accounts")
         merchants = conform(merchants, "merchants")
-        # Input digests are gathered while validation reads the inputs, so
-        # fingerprinting costs no extra pass over them.
-        digests = {name: Observation(name) for name in ("accounts", "merchants", "transactions")}
-        observed = {
-            name: df.observe(digests[name], *lineage.fingerprint_aggregates(df))
-            for name, df in (("accounts", accounts), ("merchants", merchants), ("transactions", transactions))
+        # One aggregate per input: its result stays right when lost tasks run again.
+        shape = transactions.agg(*lineage.fingerprint_aggregates(transactions), *feat.shape_aggregates()).first().asDict()
+        run.input_fingerprints = {
+            "accounts": lineage.fingerprint_value(accounts)[1],
+            "merchants": lineage.fingerprint_value(merchants)[1],
+            "transactions": lineage.fingerprint_of(shape),
         }
-        shape = Observation("shape")
-        observed["transactions"] = observed["transactions"].observe(shape, *feat.shape_aggregates())
-        classified = quality.classify_transactions(
-            observed["transactions"], observed["accounts"], observed["merchants"]
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-
-        rejected = Observation("rejected")
-        (
-            classified.where(F.col("quarantine_reason").isNotNull())
-            .select(*TRANSACTION_COLUMNS, "quarantine_reason")
-            .observe(rejected, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .parquet(run.quarantine_path)
-        )
-        for name, obs in digests.items():
-            run.input_fingerprints[name] = lineage.fingerprint_of(obs.get)
-        run.processed_rows = int(digests["transactions"].get["row_count"])
-        run.rejected_rows = int(rejected.get["rows"])
+        run.processed_rows = int(shape["row_count"])
+        # The quarantine and the features both read the classified rows.
+        classified = quality.classify_transactions(transactions, accounts, merchants)
+        classified_path = scratch_path(spark, "classified")
+        classified.write.parquet(classified_path)
+        classified = spark.read.schema(classified.schema).parquet(classified_path)
+        rejected = classified.where(F.col("quarantine_reason").isNotNull())
+        rejected.select(*TRANSACTION_COLUMNS, "quarantine_reason").write.mode("overwrite").parquet(run.quarantine_path)
+        run.rejected_rows = rejected.count()
 
         valid = classified.where(F.col("quarantine_reason").isNull()).select(
             *TRANSACTION_COLUMNS, "home_country", "home_region", "risk_tier"
         )
-        width = bucket_seconds or feat.bucket_seconds_from(shape.get)
+        width = bucket_seconds or feat.bucket_seconds_from(shape)
         write_features(feat.build_features(valid, width), run.features_path)
 
         # The manifest describes what was written (read back), and its row
@@ -182,8 +172,6 @@ def run_feature_job(
         run.error_class = type(exc).__name__
         raise
     finally:
-        if classified is not None:
-            classified.unpersist()
         run.finished_at = _now()
         append_run_record(spark, run)
     return run
@@ -198,9 +186,12 @@ def backfill_feature_dates(
     start_date: dt.date,
     end_date: dt.date,
     bucket_seconds: int | None = None,
+    manifest_path: str | None = None,
 ) -> DataFrame:
     """Recompute and replace only the ``event_date`` partitions in
-    ``[start_date, end_date]``; other partitions stay untouched.
+    ``[start_date, end_date]``; other partitions stay untouched. A date that
+    has no rows any more becomes an empty partition. The manifest at
+    ``manifest_path``, if given, is brought up to date.
 
     Validation still sees every input row (a first copy may lie outside the
     range), and the windows see valid rows from 30 days before ``start_date``.
@@ -221,10 +212,22 @@ def backfill_feature_dates(
     rows = feat.build_features(valid, bucket_seconds).where(
         F.col("event_date").between(F.lit(start_date), F.lit(end_date))
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_features(rows, features_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_features(spark, features_path).where(F.col("event_date").between(F.lit(start_date), F.lit(end_date)))
+    new_path = scratch_path(spark, "backfilled-features")
+    rows.write.parquet(new_path)
+    rows = spark.read.schema(rows.schema).parquet(new_path)
+    held = read_features(spark, features_path, start_date, end_date).select("event_date").distinct()
+    emptied = [r["event_date"] for r in held.join(rows, "event_date", "left_anti").collect()]
+    write_features(rows, features_path, replace_dates=True)
+    for date in emptied:
+        rows.where("false").drop("event_date").coalesce(1).write.mode("overwrite").parquet(f"{features_path}/event_date={date}")
+    if manifest_path is not None:
+        source = source_id(
+            {
+                "accounts": lineage.fingerprint_value(conform(accounts, "accounts"))[1],
+                "merchants": lineage.fingerprint_value(conform(merchants, "merchants"))[1],
+                "transactions": lineage.fingerprint_value(conform(transactions, "transactions"))[1],
+            }
+        )
+        manifest = lineage.dataset_manifest(read_features(spark, features_path), source, contract.FEATURE_VERSION)
+        manifest.coalesce(1).write.mode("overwrite").parquet(manifest_path)
+    return read_features(spark, features_path, start_date, end_date)

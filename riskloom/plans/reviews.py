@@ -10,8 +10,17 @@ from riskloom.session import path_exists, prepare, scratch_path
 from riskloom.sources.tables import Tables
 
 
-def _valid(t: Tables) -> DataFrame:
-    valid, _ = quality.validate_transactions(t.transactions, t.accounts, t.merchants)
+def _valid(t: Tables, scored: DataFrame | None = None, end=None) -> DataFrame:
+    """Valid transactions. Whether a row is valid depends only on rows of the
+    same id and on the reference tables, and the earliest copy of an id counts,
+    so rows that a report can't show are left out before the validation: those
+    whose id has no row in ``scored``, and those at or after ``end``."""
+    rows = t.transactions
+    if scored is not None:
+        rows = rows.join(scored.select(F.col("transaction_id").alias("id")), "id", "left_semi").select(*rows.columns)
+    if end is not None:
+        rows = rows.where(F.col("event_time").isNull() | reporting.in_range(F.col("event_time"), None, end))
+    valid, _ = quality.validate_transactions(rows, t.accounts, t.merchants)
     return valid
 
 
@@ -71,12 +80,12 @@ def apply_review_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_outcome_counts(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reporting.review_outcome_counts(_valid(t), t.risk_scores, t.review_actions, start, end)
+    return reporting.review_outcome_counts(_valid(t, review.alerts(t.risk_scores), end), t.risk_scores, t.review_actions, start, end)
 
 
 def alert_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reporting.alert_facts(_valid(t), t.merchants, t.risk_scores, t.review_actions)
+    return reporting.alert_facts(_valid(t, review.alerts(t.risk_scores)), t.merchants, t.risk_scores, t.review_actions)
 
 
 def alert_queue(spark: SparkSession, tables_dir: str, limit: int = 50, **filters) -> DataFrame:
@@ -92,30 +101,33 @@ def alert_queue_page(
 
 def alert_details(spark: SparkSession, tables_dir: str, alert_ids: list[str] | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    facts = reporting.alert_facts(_valid(t), t.merchants, t.risk_scores, t.review_actions)
+    facts = reporting.alert_facts(_valid(t, review.alerts(t.risk_scores)), t.merchants, t.risk_scores, t.review_actions)
     return reporting.alert_details(facts, t.model_versions, t.risk_scores, t.review_actions, alert_ids)
 
 
 def dashboard_totals(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reporting.dashboard_totals(_valid(t), t.risk_scores, start, end)
+    return reporting.dashboard_totals(_valid(t, end=end), t.risk_scores, start, end)
 
 
 def risk_band_counts(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reporting.risk_band_counts(_valid(t), t.risk_scores, start, end)
+    return reporting.risk_band_counts(_valid(t, t.risk_scores, end), t.risk_scores, start, end)
 
 
 def daily_volume(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reporting.daily_volume(_valid(t), t.risk_scores, start, end).select(
+    return reporting.daily_volume(_valid(t, end=end), t.risk_scores, start, end).select(
         "day", F.col("transactions").cast("bigint"), F.col("alerts").cast("bigint")
     )
 
 
 def dashboard_summary(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reporting.dashboard_summary(_valid(t), t.risk_scores, t.review_actions, start, end)
+    # Three parts of the report read the valid rows, which are worked out once.
+    path = scratch_path(spark, "dashboard-transactions")
+    _valid(t, end=end).select("id", "event_time", "amount").write.parquet(path)
+    return reporting.dashboard_summary(spark.read.parquet(path), t.risk_scores, t.review_actions, start, end)
 
 
 def merchant_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

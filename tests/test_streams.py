@@ -144,12 +144,17 @@ def test_review_stream_replayed_batch_adds_nothing(spark, tmp_dir, sf001):
     before = spark.read.parquet(paths["commands"]).count()
     # Replaying batch 1 by hand (as after a crash before the commit) replaces its partition.
     batch = spark.read.parquet(os.path.join(landing, "review_actions-001.parquet")).select(
-        "*", F.struct(F.lit("review_actions-001.parquet").alias("file"), F.lit(0).cast("long").alias("row")).alias("_arrival")
+        "*",
+        F.struct(
+            F.current_timestamp().alias("written"),
+            F.lit("review_actions-001.parquet").alias("file"),
+            F.lit(0).cast("long").alias("row"),
+        ).alias("_arrival"),
     )
     from riskloom.streaming.common import earlier_batches, write_partition
 
-    seen = earlier_batches(spark, paths["commands"], 1)
-    state = reviews.current_state(scores, earlier_batches(spark, paths["states"], 1))
+    seen = earlier_batches(spark, paths["commands"], 1, "action_id string")
+    state = reviews.current_state(scores, earlier_batches(spark, paths["states"], 1, reviews.STATE_SCHEMA))
     commands, _ = reviews.apply_batch(batch, seen, state, scores)
     write_partition(commands, paths["commands"], 1)
     assert spark.read.parquet(paths["commands"]).count() == before
