@@ -92,8 +92,9 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
         near = candidates.select(F.col("bits").alias("a"), F.explode(F.array(*flips)).alias("b")).where("a < b")
         return near.join(candidates.select(F.col("bits").alias("b")), "b", "left_semi").select("a", "b")
     named = candidates.select("bits", F.explode(F.array("bits", *flips)).alias("value"))
-    least = named.groupBy("value").agg(F.min("bits").alias("least"), F.max("bits").alias("most")).where("least < most")
-    return named.join(least, "value").where("bits > least").select(F.col("bits").alias("a"), F.col("least").alias("b")).distinct()
+    # A value has no more than 65 fingerprints within one bit of it.
+    tied = named.groupBy("value").agg(F.collect_set("bits").alias("near")).where(F.size("near") > 1)
+    return tied.select(F.explode("near").alias("a"), F.array_min("near").alias("b")).where("a <> b").distinct()
 
 
 def near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 2, text: str = "text") -> DataFrame:
