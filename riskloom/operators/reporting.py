@@ -347,3 +347,34 @@ def merchant_alert_summary(valid_tx: DataFrame, merchants: DataFrame, scores: Da
         (F.col("alerts") / F.col("transactions")).alias("alert_rate"),
         F.col("confirmed_fraud").cast("bigint"),
     )
+
+
+def account_alert_history(valid_tx: DataFrame, scores: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per account and UTC month of the transactions: alerts, their latest
+    review outcomes, and the fraud confirmed on the account up to that month.
+    The running total sees one row per account and month."""
+    latest = review.latest_decisions(actions, scores).select("score_id", "outcome")
+    tx = valid_tx.select(F.col("id").alias("transaction_id"), "account_id", "event_time")
+    outcome = F.coalesce(F.col("outcome"), F.lit(contract.UNLABELED))
+    months = (
+        review.alerts(scores)
+        .select("score_id", "transaction_id")
+        .join(tx, "transaction_id")
+        .join(latest, "score_id", "left")
+        .groupBy("account_id", F.to_date(F.date_trunc("month", "event_time")).alias("month"))
+        .agg(
+            F.count("*").alias("alerts"),
+            *[F.count_if(outcome == F.lit(n)).alias(n) for n in [*contract.REVIEW_OUTCOMES, contract.UNLABELED]],
+        )
+    )
+    so_far = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select(
+        "account_id",
+        "month",
+        "alerts",
+        "confirmed_fraud",
+        "legitimate",
+        "needs_review",
+        "unlabeled",
+        F.sum("confirmed_fraud").over(so_far).alias("confirmed_fraud_to_date"),
+    )

@@ -10,6 +10,9 @@ from riskloom.functions.columns import risk_band
 from riskloom.functions.ids import name_uuid
 
 
+FACTORS = "array<struct<feature:string,label:string,direction:string,contribution:double>>"
+
+
 def is_alert() -> F.Column:
     """A stored score raised an alert when its probability reaches its threshold."""
     return F.col("probability") >= F.col("threshold")
@@ -103,6 +106,47 @@ def transaction_results(transactions: DataFrame, scores: DataFrame) -> DataFrame
     )
 
 
+def look_up_results(asked: DataFrame, transactions: DataFrame, scores: DataFrame, models: DataFrame) -> DataFrame:
+    """The outcome of every distinct, non-null ``transaction_id`` of ``asked``:
+    ``not_found``, ``unscored`` or ``scored``, the last with its latest score,
+    model, ranked factors and alert. The large tables are cut down to the ids
+    asked for before anything else happens to them."""
+    ids = asked.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
+    known = (
+        transactions.select(F.col("id").alias("transaction_id"))
+        .join(ids, "transaction_id", "left_semi")
+        .distinct()
+        .withColumn("known", F.lit(True))
+    )
+    latest = (
+        scores.join(ids, "transaction_id", "left_semi")
+        .groupBy("transaction_id")
+        .agg(F.max_by(F.struct(*scores.columns), F.struct("scored_at", "id")).alias("s"))
+    )
+    versions = models.select(F.col("id").alias("_model"), F.col("version").alias("model_version")).dropDuplicates(["_model"])
+    found = (
+        ids.join(known, "transaction_id", "left")
+        .join(latest, "transaction_id", "left")
+        .withColumn("s", F.when(F.col("known"), F.col("s")))
+        .join(versions, F.col("s.model_version_id") == F.col("_model"), "left")
+    )
+    scored = F.col("s").isNotNull()
+    factors = ranked_factors(F.col("s.contributions"))
+    return found.select(
+        "transaction_id",
+        F.when(F.col("known").isNull(), "not_found").when(scored, "scored").otherwise("unscored").alias("result"),
+        F.col("s.id").alias("score_id"),
+        F.col("s.probability").alias("probability"),
+        F.when(scored, risk_band(F.col("s.probability"))).alias("risk_band"),
+        F.col("s.threshold").alias("threshold"),
+        "model_version",
+        F.col("s.feature_version").alias("feature_version"),
+        F.col("s.scored_at").alias("scored_at"),
+        F.when(scored, F.coalesce(factors, F.array().cast(FACTORS))).alias("factors"),
+        F.when(F.col("s.probability") >= F.col("s.threshold"), F.col("s.id")).alias("alert_id"),
+    )
+
+
 def serving_model(models: DataFrame) -> DataFrame:
     """The active model with the latest activation (ties: greatest id); none
     when no model is active."""

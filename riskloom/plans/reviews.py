@@ -134,3 +134,9 @@ def merchant_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert volume, amount at risk and confirmed fraud per merchant."""
     t = Tables(spark, tables_dir)
     return reporting.merchant_alert_summary(_valid(t), t.merchants, t.risk_scores, t.review_actions)
+
+
+def account_alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and review outcomes per account and month."""
+    t = Tables(spark, tables_dir)
+    return reporting.account_alert_history(_valid(t, review.alerts(t.risk_scores)), t.risk_scores, t.review_actions)

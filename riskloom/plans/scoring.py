@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as ev
 from riskloom.operators import scores as sc
+from riskloom.operators.payloads import payload_hashes
 from riskloom.sources.tables import Tables
 
 
@@ -27,6 +28,14 @@ def transaction_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.transaction_results(t.transactions, t.risk_scores)
 
 
+def look_up_transaction_results(spark: SparkSession, tables_dir: str, ids: list[str] | None = None) -> DataFrame:
+    """Results of the transactions with the given ids, by default those that
+    clients sent as payloads."""
+    t = Tables(spark, tables_dir)
+    asked = payload_hashes(t.payloads) if ids is None else spark.createDataFrame([(i,) for i in ids], "transaction_id string")
+    return sc.look_up_results(asked, t.transactions, t.risk_scores, t.model_versions)
+
+
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.model_summary(Tables(spark, tables_dir).model_versions)
 
