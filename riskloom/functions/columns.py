@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from riskloom import contract
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object without a repeated key.
+
+    The lenient JSON functions read the first value and ignore what follows. As
+    the only element of an array, the text is parsed whole and strictly."""
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.try_variant_get(whole, "$[0]", "variant")
+    single = first.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    return F.coalesce(single & F.schema_of_variant(first).startswith("OBJECT<"), F.lit(False))
+
+
 def risk_band(probability: Column) -> Column:
     """Band of a probability: low < 0.3 <= medium < 0.7 <= high < 0.9 <= critical."""
     expr = None

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import features as feat
-from riskloom.operators import lineage, quality
+from riskloom.operators import dimensions, lineage, quality
 from riskloom.plans import feature_job
-from riskloom.session import prepare, scratch_path
+from riskloom.session import prepare, scratch_path, stored
+from riskloom.sources import published
 from riskloom.sources.tables import TRANSACTION_COLUMNS, Tables
 
 
@@ -208,15 +209,43 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies account change records by key and writes the merged accounts
-    table; returns it read back."""
-    from riskloom.operators import dimensions
+    """Applies account change records by key and publishes the merged accounts
+    in place of the old ones; returns what readers now see."""
+    t = Tables(spark, tables_dir)
+    root = scratch_path(spark, "accounts")
+    published.publish(t.accounts, root)
+    return published.publish(dimensions.upsert(published.read_published(spark, root), t.account_updates), root)
+
 
+def refresh_features_after_account_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes accounts and features, applies the account updates to both, and
+    returns the feature rows that changed. The accounts are switched last: a run
+    that fails before can simply be repeated."""
     t = Tables(spark, tables_dir)
-    merged = dimensions.upsert(t.accounts, t.account_updates, "id", "changed_at")
-    path = scratch_path(spark, "accounts")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    run = run_features(spark, tables_dir)
+    root = scratch_path(spark, "accounts")
+    accounts = published.publish(t.accounts, root)
+    changes = apply_account_updates(spark, t.transactions, accounts, t.account_updates, t.merchants, run, root)
+    return changes.select("id", "account_id", "event_date", "change", "country_mismatch", "previous_country_mismatch")
+
+
+def apply_account_updates(
+    spark: SparkSession,
+    transactions: DataFrame,
+    accounts: DataFrame,
+    updates: DataFrame,
+    merchants: DataFrame,
+    run: feature_job.FeatureRun,
+    accounts_root: str,
+) -> DataFrame:
+    """Brings the dataset of ``run`` and the accounts published at
+    ``accounts_root`` up to date; returns the changed feature rows."""
+    merged = stored(dimensions.upsert(accounts, updates), "merged-accounts")
+    changes = feature_job.refresh_accounts(
+        spark, transactions, accounts, merged, merchants, run.features_path, run.manifest_path
+    )
+    published.publish(merged, accounts_root)
+    return changes
 
 
 def write_raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from riskloom import contract
 from riskloom.operators import features as feat
 from riskloom.operators import lineage, quality
-from riskloom.session import prepare, scratch_path
+from riskloom.session import prepare, scratch_path, stored
+from riskloom.sources import snapshot
 from riskloom.sources.tables import TRANSACTION_COLUMNS, conform
 
+RAW_TABLES = ("transactions", "accounts", "merchants")
 RUN_SCHEMA = (
     "job_name string, status string, error_class string, processed_rows bigint, "
     "rejected_rows bigint, published_rows bigint, input_fingerprints map<string,string>, "
@@ -177,6 +179,91 @@ def run_feature_job(
     return run
 
 
+def run_feature_job_on_files(spark: SparkSession, raw_dir: str, output_dir: str) -> FeatureRun:
+    """The whole job over JSON-lines files in ``raw_dir/<table>``. A line that is
+    no whole JSON object is a row of nulls, which the validation quarantines."""
+    tables = {name: snapshot.read_raw_jsonl(spark, f"{raw_dir.rstrip('/')}/{name}", name) for name in RAW_TABLES}
+    return run_feature_job(spark, **tables, output_dir=output_dir)
+
+
+def rows_of_run(spark: SparkSession, run: FeatureRun) -> DataFrame:
+    """One row per input row: its features if published, else the reason why not."""
+    names = [*contract.FEATURE_NAMES, "event_date"]
+    refused = spark.read.parquet(run.quarantine_path).select("id", "event_time", "quarantine_reason")
+    made = read_features(spark, run.features_path).select(
+        "id", "event_time", F.lit(None).cast("string").alias("quarantine_reason"), *names
+    )
+    return made.unionByName(refused, allowMissingColumns=True)
+
+
+def renew_manifest(
+    spark: SparkSession,
+    transactions: DataFrame,
+    accounts: DataFrame,
+    merchants: DataFrame,
+    features_path: str,
+    manifest_path: str,
+) -> None:
+    """Describes a changed dataset and the inputs it now stands for."""
+    inputs = {"accounts": accounts, "merchants": merchants, "transactions": transactions}
+    source = source_id({name: lineage.fingerprint_value(conform(df, name))[1] for name, df in inputs.items()})
+    manifest = lineage.dataset_manifest(read_features(spark, features_path), source, contract.FEATURE_VERSION)
+    manifest.coalesce(1).write.mode("overwrite").parquet(manifest_path)
+
+
+def refresh_accounts(
+    spark: SparkSession,
+    transactions: DataFrame,
+    old_accounts: DataFrame,
+    accounts: DataFrame,
+    merchants: DataFrame,
+    features_path: str,
+    manifest_path: str,
+) -> DataFrame:
+    """Brings a published dataset up to date with changed ``accounts`` and returns
+    the feature rows that this added or changed, with ``change`` and
+    ``previous_country_mismatch``.
+
+    Features and validity of a row depend on its own account only, besides the
+    other rows of its id. So only transactions of new accounts and of those that
+    moved are computed again, and only dates with a difference are rewritten.
+    """
+    prepare(spark)
+    home = old_accounts.select("id", F.struct("home_country").alias("old"))
+    moved = stored(
+        accounts.join(home, "id", "left")
+        .where(F.col("old").isNull() | ~F.struct("home_country").eqNullSafe(F.col("old")))
+        .select(F.col("id").alias("account_id")),
+        "changed-accounts",
+    )
+    ids = transactions.join(moved, "account_id", "left_semi").select("id")
+    rows = transactions.join(ids, "id", "left_semi").select(*TRANSACTION_COLUMNS)
+    valid = quality.valid_enriched(rows, accounts, merchants).join(moved, "account_id", "left_semi")
+    width = feat.bucket_seconds_from(rows.agg(*feat.shape_aggregates()).first().asDict())
+    columns = feat.FEATURE_DATASET_COLUMNS
+    before = read_features(spark, features_path).join(moved, "account_id", "left_semi")
+    before = before.select("id", F.struct(*columns).alias("before"))
+    changes = stored(
+        feat.build_features(valid, width)
+        .join(before, "id", "left")
+        .where(F.col("before").isNull() | ~F.struct(*columns).eqNullSafe(F.col("before")))
+        .select(
+            *columns,
+            F.when(F.col("before").isNull(), "added").otherwise("changed").alias("change"),
+            F.col("before.country_mismatch").alias("previous_country_mismatch"),
+        ),
+        "feature-changes",
+    )
+    kept = (
+        read_features(spark, features_path)
+        .join(changes.select("event_date").distinct(), "event_date", "left_semi")
+        .join(changes.select("id"), "id", "left_anti")
+    )
+    write_features(stored(kept.select(*columns).unionByName(changes.select(*columns)), "refreshed-features"), features_path, replace_dates=True)
+    renew_manifest(spark, transactions, accounts, merchants, features_path, manifest_path)
+    return changes
+
+
 def backfill_feature_dates(
     spark: SparkSession,
     transactions: DataFrame,
@@ -221,13 +308,5 @@ def backfill_feature_dates(
     for date in emptied:
         rows.where("false").drop("event_date").coalesce(1).write.mode("overwrite").parquet(f"{features_path}/event_date={date}")
     if manifest_path is not None:
-        source = source_id(
-            {
-                "accounts": lineage.fingerprint_value(conform(accounts, "accounts"))[1],
-                "merchants": lineage.fingerprint_value(conform(merchants, "merchants"))[1],
-                "transactions": lineage.fingerprint_value(conform(transactions, "transactions"))[1],
-            }
-        )
-        manifest = lineage.dataset_manifest(read_features(spark, features_path), source, contract.FEATURE_VERSION)
-        manifest.coalesce(1).write.mode("overwrite").parquet(manifest_path)
+        renew_manifest(spark, transactions, accounts, merchants, features_path, manifest_path)
     return read_features(spark, features_path, start_date, end_date)

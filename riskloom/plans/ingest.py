@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import ingest, payloads, quality
 from riskloom.session import scratch_path
+from riskloom.sources import published
 from riskloom.sources.tables import Tables
 
 
@@ -65,14 +66,13 @@ def feature_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_ingested_into_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the merged ledger to a new folder (the old one is left intact,
-    so a failed write never leaves a half-merged ledger) and returns it."""
+    """Publishes the merged ledger in place of the old one and returns it. Until
+    the new one is complete, readers see the old ledger."""
     t = Tables(spark, tables_dir)
-    ledger = _ledger(t)
+    root = scratch_path(spark, "ledger")
+    ledger = published.publish(_ledger(t), root)
     classified = ingest.classify(t.payloads, ledger, t.accounts, t.merchants)
-    path = scratch_path(spark, "ledger")
-    ingest.merged_ledger(ledger, classified).write.parquet(path)
-    return spark.read.parquet(path)
+    return published.publish(ingest.merged_ledger(ledger, classified), root)
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

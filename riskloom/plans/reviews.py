@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom import contract
 from riskloom.operators import quality, reporting, review
-from riskloom.session import path_exists, prepare, scratch_path
+from riskloom.session import prepare, scratch_path, stored
 from riskloom.sources.tables import Tables
+from riskloom.streaming.common import ARRIVAL, earlier_batches, read_sink
+from riskloom.streaming.reviews import STATE_COLUMNS, STATE_SCHEMA, apply_batch, initial_state
 
 
 def _valid(t: Tables, scored: DataFrame | None = None, end=None) -> DataFrame:
@@ -47,26 +50,62 @@ def latest_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_review_job(spark: SparkSession, actions: DataFrame, scores: DataFrame, output_dir: str) -> dict[str, str]:
-    """Applies a batch of analyst commands: appends accepted decisions to the
-    decision log and audit events to the history table (only events whose
-    action is not logged yet, so re-applying adds nothing), and writes the
-    current alert state in place of the previous one."""
+    """Applies a batch of analyst commands, by time and action id, to the state
+    that earlier batches left in ``output_dir``.
+
+    Every batch adds one partition to the command log, the decision log, the
+    history table and, last, the alert state. A batch counts once its state is
+    there; until then a repeated run replaces its partitions. Commands of
+    earlier batches are skipped, so applying them again adds nothing. Returns
+    the tables' paths, ``state`` being that of the current alert state."""
     prepare(spark)
     root = output_dir.rstrip("/")
-    paths = {"decisions": f"{root}/decisions", "history": f"{root}/history", "state": f"{root}/alert_state"}
-    decided = review.decisions(actions, scores).where("accepted").drop("accepted")
-    history = review.audit_history(actions, scores)
-    for name, frame, keys in (
-        ("decisions", decided, ["action_id"]),
-        ("history", history, ["score_id", "event_type", "action_id"]),
-    ):
-        new = frame
-        if path_exists(spark, paths[name]):
-            logged = spark.read.parquet(paths[name]).select(*keys)
-            new = frame.join(logged, [frame[k].eqNullSafe(logged[k]) for k in keys], "left_anti")
-        new.write.mode("append").parquet(paths[name])
-    review.alert_state(actions, scores).write.mode("overwrite").parquet(paths["state"])
-    return paths
+    paths = {name: f"{root}/{name}" for name in ("commands", "decisions", "history")}
+    states = read_sink(spark, f"{root}/alert_state", STATE_SCHEMA)
+    last = None if states is None else states.agg(F.max("batch_id")).first()[0]
+    number = 0 if last is None else last + 1
+
+    created = initial_state(scores)
+    state, seen = created, None
+    if last is not None:
+        committed = states.where(F.col("batch_id") == last).drop("batch_id")
+        created = created.join(committed, "score_id", "left_anti")
+        state = committed.unionByName(created)
+        seen = earlier_batches(spark, paths["commands"], number, "action_id string")
+    ordered = actions.withColumn(ARRIVAL, F.struct("requested_at", "action_id"))
+    minute = F.floor(F.unix_micros("requested_at") / F.lit(60_000_000))
+    commands, changed = apply_batch(ordered, seen, state, scores, minute)
+    commands = stored(commands.drop(ARRIVAL), "review-commands")
+
+    accepted = commands.where("accepted")
+    decided = F.col("kind") == "decision"
+    events = accepted.select(
+        "score_id",
+        F.when(decided, "decision_recorded").otherwise(F.col("event_type")).alias("event_type"),
+        "from_status",
+        F.when(~decided, F.col("target_status")).alias("to_status"),
+        F.when(decided, F.col("outcome")).alias("outcome"),
+        "action_id",
+        "actor_ref",
+        F.col("requested_at").alias("created_at"),
+    )
+    openings = created.select(
+        "score_id",
+        F.lit("created").alias("event_type"),
+        F.lit("open").alias("to_status"),
+        F.lit(contract.SYSTEM_ACTOR).alias("actor_ref"),
+        F.col("status_changed_at").alias("created_at"),
+    )
+    decisions = accepted.where(decided).select("action_id", "score_id", "outcome", "note", "actor_ref", "requested_at")
+    tables = {
+        "commands": commands,
+        "decisions": decisions,
+        "history": events.unionByName(openings, allowMissingColumns=True),
+        "alert_state": state.join(changed, "score_id", "left_anti").unionByName(changed).select(*STATE_COLUMNS),
+    }
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={number}")
+    return paths | {"state": f"{root}/alert_state/batch_id={number}"}
 
 
 def apply_review_actions(spark: SparkSession, tables_dir: str) -> DataFrame:

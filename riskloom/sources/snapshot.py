@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, TimestampType
 
+from riskloom.functions.columns import is_json_object
 from riskloom.operators import lineage
 from riskloom.session import prepare
 from riskloom.sources.tables import schema_of
@@ -56,31 +57,31 @@ def read_json_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_raw_jsonl(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Reads raw JSON lines of ``table`` with its fixed schema, keeping every
-    line: a line that does not parse, or whose values do not fit the schema,
-    is kept with its text in ``_corrupt_record`` and nulls elsewhere, so the
-    validation that follows can quarantine it instead of losing it."""
+    """Reads raw JSON lines of ``table`` with its fixed schema, one row per line.
+
+    A line that is not one whole JSON object is kept with its text in
+    ``_corrupt_record`` and nulls elsewhere, so the validation that follows can
+    quarantine it instead of losing it. A value that does not fit its column
+    is null."""
     prepare(spark)
     schema = schema_of(table)
     as_text = ", ".join(
         f"{f.name} string" if isinstance(f.dataType, (DecimalType, TimestampType)) else f"{f.name} {f.dataType.simpleString()}"
         for f in schema.fields
     )
-    raw = (
-        spark.read.schema(f"{as_text}, _corrupt_record string")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .json(path)
+    whole = is_json_object(F.col("value"))
+    lines = spark.read.text(path).select(
+        F.when(whole, F.from_json("value", as_text)).alias("row"), F.when(~whole, F.col("value")).alias("_corrupt_record")
     )
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        c = F.col(f"row.{f.name}")
         if isinstance(f.dataType, TimestampType):
             c = F.coalesce(F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)), c.try_cast("timestamp"))
         elif isinstance(f.dataType, DecimalType):
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
-    return raw.select(*cols, "_corrupt_record")
+    return lines.select(*cols, "_corrupt_record")
 
 
 def snapshot_id(entries: list[tuple[str, int, str]]) -> str:
