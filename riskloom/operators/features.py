@@ -58,18 +58,16 @@ def bucket_seconds_for(rows: int, span_seconds: float, target_rows: int = 5_000_
 
 
 def shape_aggregates(time_col: str = "event_time") -> list[F.Column]:
-    """Row count and time span: what ``bucket_seconds_for`` needs."""
+    """Row count and the number of hours that hold rows: what
+    ``bucket_seconds_for`` needs. A stray row far in the past adds one hour."""
     return [
         F.count(F.lit(1)).alias("rows"),
-        F.min(time_col).alias("first"),
-        F.max(time_col).alias("last"),
+        F.approx_count_distinct(F.floor(F.unix_micros(time_col) / F.lit(3_600_000_000))).alias("hours"),
     ]
 
 
 def bucket_seconds_from(shape: dict) -> int:
-    if not shape.get("rows") or shape.get("first") is None:
-        return BUCKET_WIDTHS[-1]
-    return bucket_seconds_for(int(shape["rows"]), (shape["last"] - shape["first"]).total_seconds())
+    return bucket_seconds_for(int(shape["rows"]), 3_600 * int(shape["hours"]))
 
 
 def mean_or_zero(total: F.Column, count: F.Column) -> F.Column:
