@@ -42,14 +42,24 @@ def running_max_before(
     return out.drop(*[f"_v_{n}" for n in names], *[f"_p_{n}" for n in names])
 
 
-def positions(df: DataFrame, keys: list[str], bucket: str, order: list[Column], name: str = "position") -> DataFrame:
+def positions(
+    df: DataFrame,
+    keys: list[str],
+    bucket: str,
+    order: list[Column],
+    name: str = "position",
+    copies: str | None = None,
+) -> DataFrame:
     """Adds the 1-based position of each row within its key in ``order``.
 
-    ``order`` must be total within a key and sort by ``bucket`` first."""
+    ``order`` must be total within a key and sort by ``bucket`` first. Where a
+    row stands for several, ``copies`` names their number and the position is
+    that of the first."""
     rows = df.repartition(*_spec(keys, bucket)) if keys else df.repartition(bucket)
-    totals = rows.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    size = F.col(copies) if copies else F.lit(1)
+    totals = rows.groupBy(*keys, bucket).agg(F.sum(size).alias("_n"))
     earlier = (Window.partitionBy(*keys) if keys else Window).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(*keys, bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(*_spec(keys, bucket)).orderBy(*order)
+    within = Window.partitionBy(*_spec(keys, bucket)).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     joined = rows.join(prefix, _spec(keys, bucket), "inner")
-    return joined.withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("long")).drop("_before")
+    return joined.withColumn(name, (F.col("_before") + F.sum(size).over(within) - size + 1).cast("long")).drop("_before")

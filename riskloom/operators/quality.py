@@ -1,52 +1,75 @@
 """Data quality for raw transactions: duplicates, references and quarantine.
 
-Design for scale: exact repeated rows are first collapsed into one *variant*
-row with a copy count (a partial aggregate, so a hot group of copies costs one
-row per task before the shuffle). Ordering within an id then runs over
-distinct variants only, and rows are re-expanded at the end with ``explode``.
+Design for scale: the first row of every id comes from one aggregate, combined
+in each task before the shuffle, so a hot id costs one row per task. Valid rows
+are always first rows, so jobs that need only those stop there. Every other
+row repeats an id; exact copies among them travel as one row with a count and
+are written out again in bounded runs spread over all tasks.
 Reference checks are left equi-joins on the key, so AQE can split a hot
 account's partition or broadcast a small dimension at run time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import contract
+from riskloom.operators.ordered import positions
 from riskloom.sources.tables import TRANSACTION_COLUMNS
 
 COPIES = "_copies"
-FIRST_POSITION = "_first_position"
+#: Copies of one row that one task writes out at a time.
+COPY_RUN = 100_000
 
 
-def _order_columns() -> list:
+def _order_columns() -> list[str]:
     """Order of rows within one id: event_time, then every column in schema
     order, nulls first."""
-    return [F.col("event_time").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in TRANSACTION_COLUMNS]
+    return ["event_time", *TRANSACTION_COLUMNS]
 
 
-def transaction_variants(transactions: DataFrame) -> DataFrame:
-    """Distinct rows with their number of exact copies and the 1-based
-    position of their first copy among all rows of their id."""
-    variants = transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
-    before = Window.partitionBy("id").orderBy(*_order_columns()).rowsBetween(Window.unboundedPreceding, -1)
-    return variants.withColumn(FIRST_POSITION, F.coalesce(F.sum(COPIES).over(before), F.lit(0)) + F.lit(1))
+def first_rows(transactions: DataFrame) -> DataFrame:
+    """The first row of every id (a null id counts as one), with ``_copies``,
+    the number of rows of that id."""
+    names = [f"_o{i}" for i in range(len(TRANSACTION_COLUMNS) + 1)]
+    row = F.struct(*[F.col(c).alias(n) for c, n in zip(_order_columns(), names)])
+    firsts = transactions.groupBy(F.col("id").alias("_id")).agg(F.min(row).alias("_row"), F.count(F.lit(1)).alias(COPIES))
+    return firsts.select(*[F.col(f"_row.{n}").alias(c) for c, n in zip(TRANSACTION_COLUMNS, names[1:])], COPIES)
 
 
-def expand_copies(variants: DataFrame) -> DataFrame:
-    """One row per original copy, with ``copy_number`` its position within its id."""
-    k = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(COPIES).cast("bigint") - 1))
-    return variants.withColumn("_k", k).withColumn(
-        "copy_number", (F.col(FIRST_POSITION) + F.col("_k")).cast("int")
-    ).drop("_k")
+def repeated_rows(transactions: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Every row but the first of its id, with ``copy_number`` (from 2)."""
+    repeated = firsts.where(F.col(COPIES) > 1).select(
+        F.col("id").alias("_id"), F.struct(*TRANSACTION_COLUMNS).alias("_first")
+    )
+    rows = transactions.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "inner")
+    is_first = F.struct(*TRANSACTION_COLUMNS).eqNullSafe(F.col("_first"))
+    variants = (
+        rows.select(*TRANSACTION_COLUMNS, is_first.cast("long").alias("_is_first"))
+        .groupBy(*TRANSACTION_COLUMNS)
+        .agg((F.count(F.lit(1)) - F.max("_is_first")).alias(COPIES))
+        .where(F.col(COPIES) > 0)
+    )
+    minute = F.coalesce(F.floor(F.unix_micros("event_time") / F.lit(60_000_000)), F.lit(-(2**62)))
+    keyed = variants.withColumn("_key", F.struct("id")).withColumn("_minute", minute)
+    order = [F.col(c).asc_nulls_first() for c in _order_columns()]
+    numbered = positions(keyed, ["_key"], "_minute", order, "_position", copies=COPIES)
+    tasks = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = numbered.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(COPY_RUN).cast("long"))))
+    last = F.least(F.col("_from") + COPY_RUN, F.col(COPIES)) - 1
+    copies = runs.repartition(tasks).withColumn("_k", F.explode(F.sequence("_from", last)))
+    return copies.select(*TRANSACTION_COLUMNS, (F.col("_position") + F.col("_k") + 1).cast("int").alias("copy_number"))
 
 
 def flag_duplicates(transactions: DataFrame) -> DataFrame:
     """All rows with ``copy_number`` and ``is_duplicate`` (every row but the
     first of its id, in event_time then row-value order)."""
-    rows = expand_copies(transaction_variants(transactions))
-    return rows.withColumn("is_duplicate", F.col("copy_number") > 1).drop(COPIES, FIRST_POSITION)
+    firsts = first_rows(transactions)
+    rows = firsts.select(*TRANSACTION_COLUMNS, F.lit(1).alias("copy_number")).unionByName(
+        repeated_rows(transactions, firsts)
+    )
+    return rows.withColumn("is_duplicate", F.col("copy_number") > 1)
 
 
 def _account_keys(accounts: DataFrame) -> DataFrame:
@@ -79,35 +102,47 @@ def with_references(rows: DataFrame, accounts: DataFrame, merchants: DataFrame)
     )
 
 
-def _first_copy_reason() -> F.Column:
-    """Reason for the first copy of an id whose required fields are present."""
+def quarantine_reason(duplicate: F.Column) -> F.Column:
+    """The first rule that a row with reference flags breaks, or null.
+
+    In order: missing_required_field, duplicate_transaction, invalid_amount,
+    unsupported_currency, unknown_account, unknown_merchant."""
+    missing = F.lit(False)
+    for c in contract.REQUIRED_TRANSACTION_FIELDS:
+        missing = missing | F.col(c).isNull()
     return (
-        F.when(F.col("amount") <= 0, F.lit("invalid_amount"))
+        F.when(missing, F.lit("missing_required_field"))
+        .when(duplicate, F.lit("duplicate_transaction"))
+        .when(F.col("amount") <= 0, F.lit("invalid_amount"))
         .when(~F.col("currency").isin(*contract.BATCH_CURRENCIES), F.lit("unsupported_currency"))
         .when(~F.col("account_known"), F.lit("unknown_account"))
         .when(~F.col("merchant_known"), F.lit("unknown_merchant"))
     )
 
 
+def _classified_firsts(firsts: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
+    rows = with_references(firsts.select(*TRANSACTION_COLUMNS), accounts, merchants)
+    return rows.withColumn("quarantine_reason", quarantine_reason(F.lit(False)))
+
+
 def classify_transactions(transactions: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every input row (repeats included) with ``quarantine_reason`` (null when
-    valid), ``copy_number``, reference flags and the enrichment columns
-    ``home_country``, ``home_region``, ``risk_tier`` and ``merchant_ref``.
-
-    Reasons, first match wins: missing_required_field, duplicate_transaction,
-    invalid_amount, unsupported_currency, unknown_account, unknown_merchant.
+    valid, see ``quarantine_reason``) and ``copy_number``. The first row of
+    each id also has its reference flags and the enrichment columns
+    ``home_country``, ``home_region``, ``risk_tier`` and ``merchant_ref``;
+    they are null for the others, whose reason doesn't depend on them.
     """
-    variants = with_references(transaction_variants(transactions), accounts, merchants)
-    rows = expand_copies(variants)
-    missing = None
-    for c in contract.REQUIRED_TRANSACTION_FIELDS:
-        missing = F.col(c).isNull() if missing is None else (missing | F.col(c).isNull())
-    reason = (
-        F.when(missing, F.lit("missing_required_field"))
-        .when(F.col("copy_number") > 1, F.lit("duplicate_transaction"))
-        .otherwise(_first_copy_reason())
+    firsts = first_rows(transactions)
+    known = _classified_firsts(firsts, accounts, merchants).withColumn("copy_number", F.lit(1))
+    # References are looked at last, so a repeat needs none.
+    unknown = F.lit(None).cast("boolean")
+    repeats = (
+        repeated_rows(transactions, firsts)
+        .withColumn("account_known", unknown)
+        .withColumn("merchant_known", unknown)
+        .withColumn("quarantine_reason", quarantine_reason(F.lit(True)))
     )
-    return rows.withColumn("quarantine_reason", reason).drop(COPIES, FIRST_POSITION)
+    return known.unionByName(repeats, allowMissingColumns=True)
 
 
 def validate_transactions(
@@ -116,14 +151,14 @@ def validate_transactions(
     """(valid, quarantined) rows, each with the transaction columns; the
     quarantined rows add ``quarantine_reason``."""
     rows = classify_transactions(transactions, accounts, merchants)
-    valid = rows.where(F.col("quarantine_reason").isNull()).select(*TRANSACTION_COLUMNS)
+    valid = valid_enriched(transactions, accounts, merchants).select(*TRANSACTION_COLUMNS)
     quarantined = rows.where(F.col("quarantine_reason").isNotNull()).select(*TRANSACTION_COLUMNS, "quarantine_reason")
     return valid, quarantined
 
 
 def valid_enriched(transactions: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Valid rows with home location and merchant tier attached (no re-join)."""
-    rows = classify_transactions(transactions, accounts, merchants)
+    rows = _classified_firsts(first_rows(transactions), accounts, merchants)
     return rows.where(F.col("quarantine_reason").isNull()).select(
         *TRANSACTION_COLUMNS, "home_country", "home_region", "risk_tier", "merchant_ref"
     )

@@ -287,3 +287,21 @@ def test_typed_redaction_walks_structs_arrays_and_maps(spark):
     assert r.extra == {"CVV": "[REDACTED]", "note": "x"}
     again = P.redact_columns(P.redact_columns(df)).first()
     assert again == r
+
+
+def test_repeats_of_one_id_are_numbered_and_written_out_in_runs(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPY_RUN", 4)
+    rows = [row(1, T0, "10.00")] * 11 + [row(1, None, "9.00")] * 2 + [row(1, T0 + dt.timedelta(days=1), "8.00")] * 3
+    rows += [row(2, T0, "1.00")]
+    got = quality.flag_duplicates(tx(spark, rows)).where("id = 't001'").orderBy("copy_number").collect()
+    assert [r.copy_number for r in got] == list(range(1, 17))
+    assert [str(r.amount) for r in got] == ["9.00"] * 2 + ["10.00"] * 11 + ["8.00"] * 3
+    assert [r.is_duplicate for r in got] == [False] + [True] * 15
+
+
+def test_a_very_often_repeated_row_is_counted_in_full(spark):
+    accounts, merchants = dims(spark)
+    many = tx(spark, [row(1, T0, "10.00")]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(300_000)))).drop("n")
+    classified = quality.classify_transactions(many, accounts, merchants)
+    counts = {r["quarantine_reason"]: r["rows"] for r in quality.reason_counts(classified).collect()}
+    assert counts["duplicate_transaction"] == 299_999 and counts["valid"] == 1
