@@ -41,10 +41,21 @@ def pr_curve(labelled: DataFrame, groups: tuple[str, ...] = (), buckets: int = 1
     """Per group and distinct probability ``p``: ``tp``/``fp`` among scores
     with probability >= ``p``, ``positives``/``negatives`` of the group,
     ``precision``, ``recall`` and ``step_positives`` (positives exactly at p)."""
-    g = list(groups)
-    per_p = labelled.groupBy(*g, PROB).agg(
+    per_p = labelled.groupBy(*groups, PROB).agg(
         F.count_if(F.col(LABEL)).alias("_pos"), F.count_if(~F.col(LABEL)).alias("_neg")
     )
+    return _curve(per_p, groups, buckets)
+
+
+def pr_curve_of_counts(counts: DataFrame, groups: tuple[str, ...] = (), buckets: int = 1000) -> DataFrame:
+    """``pr_curve`` from partial counts: any number of rows per group and
+    probability, each with its ``positives`` and ``negatives``."""
+    per_p = counts.groupBy(*groups, PROB).agg(F.sum("positives").alias("_pos"), F.sum("negatives").alias("_neg"))
+    return _curve(per_p, groups, buckets)
+
+
+def _curve(per_p: DataFrame, groups: tuple[str, ...], buckets: int) -> DataFrame:
+    g = list(groups)
     per_p = per_p.withColumn("_b", F.floor(F.col(PROB).cast("double") * F.lit(buckets)))
     btot = per_p.groupBy(*g, "_b").agg(F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg"))
     higher = (Window.partitionBy(*g) if g else Window).orderBy(F.col("_b").desc()).rowsBetween(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom import contract
 from riskloom.functions import columns as C
-from riskloom.operators.windows import trailing_stats
+from riskloom.operators.windows import trailing_stats, with_bucket_width
 from riskloom.sources.tables import TRANSACTION_COLUMNS
 
 HISTORY_WINDOWS = {"h1": contract.HOUR_SECONDS, "d30": contract.THIRTY_DAYS_SECONDS}
@@ -38,47 +38,22 @@ FEATURE_DATASET_COLUMNS = [
 ]
 
 
-# Bucket widths that divide a day, from finest to coarsest.
-BUCKET_WIDTHS = (60, 300, 900, 3_600, 21_600, 86_400)
-
-
-def bucket_seconds_for(rows: int, span_seconds: float, target_rows: int = 5_000_000, hot_share: float = 1 / 3) -> int:
-    """Time-bucket width for the trailing windows.
-
-    One key may hold ``hot_share`` of all rows; spread evenly over the time
-    span, a bucket of width ``b`` then holds ``hot_share * rows * b / span``
-    of them in one task. The coarsest width that keeps that under
-    ``target_rows`` is chosen: coarse buckets mean fewer, larger tasks on
-    small data, fine buckets keep a hot key spread out on large data."""
-    if rows <= 0 or span_seconds <= 0:
-        return BUCKET_WIDTHS[-1]
-    limit = span_seconds * target_rows / (hot_share * rows)
-    fitting = [w for w in BUCKET_WIDTHS if w <= limit]
-    return fitting[-1] if fitting else BUCKET_WIDTHS[0]
-
-
-def shape_aggregates(time_col: str = "event_time") -> list[F.Column]:
-    """Row count and the number of hours that hold rows: what
-    ``bucket_seconds_for`` needs. A stray row far in the past adds one hour."""
-    return [
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.floor(F.unix_micros(time_col) / F.lit(3_600_000_000))).alias("hours"),
-    ]
-
-
-def bucket_seconds_from(shape: dict) -> int:
-    return bucket_seconds_for(int(shape["rows"]), 3_600 * int(shape["hours"]))
-
-
 def mean_or_zero(total: F.Column, count: F.Column) -> F.Column:
     """Exact decimal sum over count as a double; 0 for an empty window."""
     return F.when(count > 0, total.cast("double") / count.cast("double")).otherwise(F.lit(0.0))
 
 
-def account_history(valid: DataFrame, bucket_seconds: int = 3_600) -> DataFrame:
+def account_history(valid: DataFrame, bucket_seconds: int | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Valid rows with ``account_tx_count_1h`` and ``account_avg_amount_30d``
-    over the account's strictly earlier valid rows."""
-    stats = trailing_stats(valid, "account_id", "event_time", "amount", HISTORY_WINDOWS, bucket_seconds=bucket_seconds)
+    over the account's strictly earlier valid rows.
+
+    Busy accounts are told from the rows per account in ``counted`` (default:
+    ``valid``; name its source where that is cheaper to count), unless
+    ``bucket_seconds`` fixes the width of the time buckets."""
+    if bucket_seconds is None:
+        valid = with_bucket_width(valid, "account_id", valid if counted is None else counted)
+    width = {"bucket_seconds": bucket_seconds} if bucket_seconds else {}
+    stats = trailing_stats(valid, "account_id", "event_time", "amount", HISTORY_WINDOWS, **width)
     return (
         stats.withColumn("account_tx_count_1h", F.col("h1_count"))
         .withColumn("account_avg_amount_30d", mean_or_zero(F.col("d30_sum"), F.col("d30_count")))
@@ -86,10 +61,13 @@ def account_history(valid: DataFrame, bucket_seconds: int = 3_600) -> DataFrame:
     )
 
 
-def build_features(enriched_valid: DataFrame, bucket_seconds: int = 3_600) -> DataFrame:
+def build_features(
+    enriched_valid: DataFrame, bucket_seconds: int | None = None, counted: DataFrame | None = None
+) -> DataFrame:
     """Feature rows from valid transactions that carry ``home_country`` and
-    ``risk_tier`` (see ``quality.valid_enriched``)."""
-    hist = account_history(enriched_valid, bucket_seconds)
+    ``risk_tier`` (see ``quality.valid_enriched``); for the other arguments see
+    ``account_history``."""
+    hist = account_history(enriched_valid, bucket_seconds, counted)
     return hist.select(
         *[c for c in TRANSACTION_COLUMNS if c != "amount"],
         F.col("amount").cast("double").alias("amount"),

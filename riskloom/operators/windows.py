@@ -14,7 +14,9 @@ one task, and Spark re-aggregates a sliding frame row by row. Here instead:
 * Running totals are computed per ``(key, time bucket)`` partition, ordered by
   time with an unbounded-preceding frame (linear), and each bucket adds the
   totals of all earlier buckets of its key, taken from a small aggregated
-  table. A hot key is thus spread over as many tasks as it has buckets.
+  table. A hot key is thus spread over as many tasks as it has buckets. Busy
+  keys (see ``with_bucket_width``) get short buckets, all others long ones, so
+  the aggregated table stays far smaller than the data.
 
 Rows at exactly ``t`` never count, so equal instants never see each other.
 """
@@ -28,6 +30,20 @@ KIND = "_kind"
 TSHIFT = "_t"
 BUCKET = "_bucket"
 PROBE_KIND = -1
+WIDTH = "_bucket_seconds"
+DAY = 86_400
+MINUTE = 60
+#: Rows of one key that one task may order.
+TASK_ROWS = 5_000_000
+
+
+def with_bucket_width(rows: DataFrame, key: str, points: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``rows`` with the bucket width of their key: a minute for keys with more
+    than ``task_rows`` rows in ``points``, a day for all others. There are at
+    most ``points / task_rows`` busy keys, few enough to broadcast."""
+    busy = points.groupBy(F.col(key).alias("_busy_key")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > task_rows)
+    joined = rows.join(F.broadcast(busy), F.col(key) == F.col("_busy_key"), "left")
+    return joined.withColumn(WIDTH, F.when(F.col("_n").isNotNull(), MINUTE).otherwise(DAY)).drop("_busy_key", "_n")
 
 
 def trailing_stats(
@@ -46,9 +62,13 @@ def trailing_stats(
     columns; when omitted every point is its own probe and the output keeps
     all columns of ``points``. For each window name ``n`` the output has
     ``{n}_count`` (bigint) and ``{n}_sum`` (decimal, 0 when empty).
+
+    Buckets are ``bucket_seconds`` wide unless the rows carry the width of
+    their key (``with_bucket_width``).
     """
     names = list(windows)
-    bucket_micros = int(bucket_seconds) * 1_000_000
+    own_width = WIDTH in points.columns
+    bucket_micros = (F.col(WIDTH) if own_width else F.lit(int(bucket_seconds))).cast("long") * 1_000_000
     kinds = list(range(len(names) + 1))
     # Sums of decimals have ten more digits than the values, so no account's
     # total overflows.
@@ -61,12 +81,12 @@ def trailing_stats(
     shift = F.lit(0).cast("bigint")
     for i, n in enumerate(names, start=1):
         shift = F.when(F.col(KIND) == F.lit(i), F.lit(int(windows[n]) * 1_000_000)).otherwise(shift)
-    keep = {key, time_col, "_v"}
+    keep = {key, time_col, "_v", WIDTH}
     if probes is None:
         source = points
         probe_kind = 0
     else:
-        source = points.select(key, time_col, "_v")
+        source = points.select(key, time_col, "_v", *([WIDTH] if own_width else []))
         probe_kind = PROBE_KIND
     exploded = source.select("*", kind.alias(KIND))
     rows = exploded.select(
@@ -77,7 +97,7 @@ def trailing_stats(
     if probes is not None:
         probe_rows = probes.withColumn(KIND, F.lit(PROBE_KIND)).withColumn(TSHIFT, F.unix_micros(F.col(time_col)))
         rows = rows.unionByName(probe_rows, allowMissingColumns=True)
-    rows = rows.withColumn(BUCKET, F.floor(F.col(TSHIFT) / F.lit(bucket_micros)))
+    rows = rows.withColumn(BUCKET, F.floor(F.col(TSHIFT) / bucket_micros))
     # A single exchange on (key, bucket) feeds both the bucket totals and the
     # running window, so the input is computed and shuffled once.
     rows = rows.repartition(key, BUCKET)
@@ -126,5 +146,5 @@ def trailing_stats(
         out = out.withColumn(f"{n}_count", (total_count(0) - total_count(i)).cast("bigint")).withColumn(
             f"{n}_sum", (total_sum(0) - total_sum(i)).cast(f"decimal(38,{scale})")
         )
-    helper = [KIND, TSHIFT, BUCKET, "_v"] + [f"_{p}{k}" for p in ("pc", "ps", "rc", "rs") for k in kinds]
+    helper = [KIND, TSHIFT, BUCKET, WIDTH, "_v"] + [f"_{p}{k}" for p in ("pc", "ps", "rc", "rs") for k in kinds]
     return out.drop(*helper)

@@ -63,28 +63,22 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.enrich_transactions(tx, acc, mer)
 
 
-def _bucket_seconds(transactions: DataFrame) -> int:
-    """Window bucket width from the raw table's size and time span (one
-    aggregate over a single column)."""
-    return feat.bucket_seconds_from(transactions.agg(*feat.shape_aggregates()).first().asDict())
-
-
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     tx, acc, mer = _inputs(spark, tables_dir)
-    return feat.build_features(quality.valid_enriched(tx, acc, mer), _bucket_seconds(tx))
+    return feat.build_features(quality.valid_enriched(tx, acc, mer), counted=tx)
 
 
 def account_tx_count_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid row, the account's valid rows in the hour before it."""
     tx, acc, mer = _inputs(spark, tables_dir)
-    hist = feat.account_history(quality.valid_enriched(tx, acc, mer), _bucket_seconds(tx))
+    hist = feat.account_history(quality.valid_enriched(tx, acc, mer), counted=tx)
     return hist.select("id", "account_id", "event_time", F.col("account_tx_count_1h").cast("bigint"))
 
 
 def account_amount_baseline_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid row, the account's 30-day prior mean and this amount's ratio to it."""
     tx, acc, mer = _inputs(spark, tables_dir)
-    hist = feat.account_history(quality.valid_enriched(tx, acc, mer), _bucket_seconds(tx))
+    hist = feat.account_history(quality.valid_enriched(tx, acc, mer), counted=tx)
     from riskloom.functions.columns import amount_ratio
 
     return hist.select(

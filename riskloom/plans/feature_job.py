@@ -125,12 +125,8 @@ def run_feature_job(
     accounts: DataFrame,
     merchants: DataFrame,
     output_dir: str,
-    bucket_seconds: int | None = None,
 ) -> FeatureRun:
-    """Run the whole batch job into ``output_dir``; always appends a run record.
-
-    ``bucket_seconds`` (the trailing windows' time bucket) is chosen from the
-    input's row count and time span unless given."""
+    """Run the whole batch job into ``output_dir``; always appends a run record."""
     prepare(spark)
     run = FeatureRun(output_dir=output_dir, **layout(output_dir))
     run.started_at = _now()
@@ -139,7 +135,7 @@ def run_feature_job(
         accounts = conform(accounts, "accounts")
         merchants = conform(merchants, "merchants")
         # One aggregate per input: its result stays right when lost tasks run again.
-        shape = transactions.agg(*lineage.fingerprint_aggregates(transactions), *feat.shape_aggregates()).first().asDict()
+        shape = transactions.agg(*lineage.fingerprint_aggregates(transactions)).first().asDict()
         run.input_fingerprints = {
             "accounts": lineage.fingerprint_value(accounts)[1],
             "merchants": lineage.fingerprint_value(merchants)[1],
@@ -158,8 +154,7 @@ def run_feature_job(
         valid = classified.where(F.col("quarantine_reason").isNull()).select(
             *TRANSACTION_COLUMNS, "home_country", "home_region", "risk_tier"
         )
-        width = bucket_seconds or feat.bucket_seconds_from(shape)
-        write_features(feat.build_features(valid, width), run.features_path)
+        write_features(feat.build_features(valid), run.features_path)
 
         # The manifest describes what was written (read back), and its row
         # count is the published count; the range-partitioned write samples
@@ -239,12 +234,11 @@ def refresh_accounts(
     ids = transactions.join(moved, "account_id", "left_semi").select("id")
     rows = transactions.join(ids, "id", "left_semi").select(*TRANSACTION_COLUMNS)
     valid = quality.valid_enriched(rows, accounts, merchants).join(moved, "account_id", "left_semi")
-    width = feat.bucket_seconds_from(rows.agg(*feat.shape_aggregates()).first().asDict())
     columns = feat.FEATURE_DATASET_COLUMNS
     before = read_features(spark, features_path).join(moved, "account_id", "left_semi")
     before = before.select("id", F.struct(*columns).alias("before"))
     changes = stored(
-        feat.build_features(valid, width)
+        feat.build_features(valid, counted=rows)
         .join(before, "id", "left")
         .where(F.col("before").isNull() | ~F.struct(*columns).eqNullSafe(F.col("before")))
         .select(
@@ -272,7 +266,6 @@ def backfill_feature_dates(
     features_path: str,
     start_date: dt.date,
     end_date: dt.date,
-    bucket_seconds: int | None = None,
     manifest_path: str | None = None,
 ) -> DataFrame:
     """Recompute and replace only the ``event_date`` partitions in
@@ -284,19 +277,16 @@ def backfill_feature_dates(
     range), and the windows see valid rows from 30 days before ``start_date``.
     """
     prepare(spark)
-    classified = quality.classify_transactions(
+    valid = quality.valid_enriched(
         conform(transactions, "transactions"), conform(accounts, "accounts"), conform(merchants, "merchants")
     )
     lookback = dt.datetime.combine(start_date, dt.time()) - dt.timedelta(seconds=contract.THIRTY_DAYS_SECONDS)
     upper = dt.datetime.combine(end_date + dt.timedelta(days=1), dt.time())
-    valid = classified.where(
-        F.col("quarantine_reason").isNull()
-        & (F.col("event_time") >= F.lit(lookback.isoformat(sep=" ")).cast("timestamp"))
+    valid = valid.where(
+        (F.col("event_time") >= F.lit(lookback.isoformat(sep=" ")).cast("timestamp"))
         & (F.col("event_time") < F.lit(upper.isoformat(sep=" ")).cast("timestamp"))
     ).select(*TRANSACTION_COLUMNS, "home_country", "home_region", "risk_tier")
-    if bucket_seconds is None:
-        bucket_seconds = feat.bucket_seconds_from(transactions.agg(*feat.shape_aggregates()).first().asDict())
-    rows = feat.build_features(valid, bucket_seconds).where(
+    rows = feat.build_features(valid, counted=transactions).where(
         F.col("event_date").between(F.lit(start_date), F.lit(end_date))
     )
     new_path = scratch_path(spark, "backfilled-features")

@@ -42,5 +42,4 @@ def audit_feature_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.col(c) if c in after.columns else F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in TRANSACTION_COLUMNS]
     )
     after = quality.with_references(after, t.accounts, t.merchants)
-    width = feat.bucket_seconds_from(after.agg(*feat.shape_aggregates()).first().asDict())
-    return monitoring.feature_parity(online, feat.build_features(after, width))
+    return monitoring.feature_parity(online, feat.build_features(after))

@@ -11,7 +11,7 @@ from riskloom.functions import columns as C
 from riskloom.operators import evaluation as ev
 from riskloom.operators import features as feat
 from riskloom.operators import payloads as P
-from riskloom.operators import quality, review, scores, splits
+from riskloom.operators import quality, review, scores, splits, windows
 from riskloom.sources.tables import SCHEMAS
 
 ACC = "11111111-1111-1111-1111-111111111111"
@@ -305,3 +305,13 @@ def test_a_very_often_repeated_row_is_counted_in_full(spark):
     classified = quality.classify_transactions(many, accounts, merchants)
     counts = {r["quarantine_reason"]: r["rows"] for r in quality.reason_counts(classified).collect()}
     assert counts["duplicate_transaction"] == 299_999 and counts["valid"] == 1
+
+
+def test_only_busy_keys_get_short_buckets_and_totals_stay_the_same(spark):
+    rows = spark.sql(
+        "select if(id < 40, 'busy', 'quiet') k, timestamp_seconds(id * 1700) t, cast(id as decimal(18,2)) v from range(50)"
+    )
+    marked = windows.with_bucket_width(rows, "k", rows, task_rows=20)
+    assert {(r.k, r[windows.WIDTH]) for r in marked.collect()} == {("busy", 60), ("quiet", 86_400)}
+    plain = windows.trailing_stats(rows, "k", "t", "v", {"w": 7_200})
+    assert sorted(map(tuple, windows.trailing_stats(marked, "k", "t", "v", {"w": 7_200}).collect())) == sorted(map(tuple, plain.collect()))
