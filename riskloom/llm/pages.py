@@ -39,10 +39,29 @@ TABLE_PARTS = set("caption colgroup col thead tbody tfoot tr td th".split())
 ENDS_PARAGRAPH = BLOCK - {"html", "body", "tr", "caption", "thead", "tbody", "tfoot"}
 PARAGRAPH_LIMITS = {"table", "td", "th", "caption", "button"}
 IN_HEAD = set("base basefont bgsound link meta noscript script style template title head".split())
-INVISIBLE = re.compile(r"(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))", re.I)
+#: Properties that leave out an element or its content, and the values that do.
+INVISIBLE = {"display": {"none"}, "visibility": {"hidden", "collapse"}, "content-visibility": {"hidden"}}
+STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+#: One declaration of a style attribute; strings and brackets may hold semicolons.
+DECLARATION = re.compile(r"""(?:"[^"]*"?|'[^']*'?|\((?:"[^"]*"?|'[^']*'?|[^"')])*+\)?|[^;"'(])++""")
+KEYWORDS = re.compile(r"[a-z][a-z -]*")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def declared(style: str) -> dict[str, str]:
+    """The values that a style attribute gives the properties in ``INVISIBLE``;
+    the last one counts, an important one before others."""
+    values, important = {}, set()
+    for declaration in DECLARATION.findall(STYLE_COMMENT.sub(" ", style)):
+        name, _, value = declaration.lower().partition(":")
+        name, (value, mark, _) = name.strip(), value.partition("!")
+        if name in INVISIBLE and KEYWORDS.fullmatch(value.strip()) and (mark or name not in important):
+            values[name] = value.strip()
+            if mark:
+                important.add(name)
+    return values
+
+
 class Node:
     __slots__ = ("tag", "attributes", "children")
 
@@ -54,7 +73,7 @@ class Node:
         return (
             self.tag in HIDDEN
             or "hidden" in a
-            or bool(INVISIBLE.search(a.get("style") or ""))
+            or any(value in INVISIBLE[name] for name, value in declared(a.get("style") or "").items())
             or self.tag == "dialog" and "open" not in a
         )
 

@@ -23,6 +23,25 @@ def test_layout(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(
+    ("style", "seen"),
+    [
+        ("backface-visibility: hidden", True),
+        ("-webkit-backface-visibility:hidden; color:red", True),
+        ("--display: none", True),
+        ("background: url('a;display:none')", True),
+        ("display: none; display: block", True),
+        ("/* display: none */", True),
+        ("color: red; Visibility : Hidden", False),
+        ("/* off */ display: none !important; display: block", False),
+        ("background: url(a;b); visibility: collapse", False),
+        ("content-visibility: hidden", False),
+    ],
+)
+def test_style_hides_by_whole_property(style, seen):
+    assert visible_text(f'<div style="{style}"><p>text</div>') == ("text" if seen else "")
+
+
 def test_rows(spark):
     set_up(spark)
     rows = [(1, None, "old"), (2, "<p>a", "old"), (2, "<p>a", "old")]
