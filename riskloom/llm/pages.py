@@ -2,12 +2,14 @@
 
 A page becomes a tree with the end tags that HTML implies, hidden parts are
 left out, and the rest is laid out: blocks on lines of their own, list items
-with marks, table cells in aligned columns, preformatted text as it is.
+with marks, table cells in aligned columns, preformatted text as it is. Labels
+of drawings, formulas, filled text areas and chosen options are text too.
 """
 
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from riskloom.llm.common import with_text_columns
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg math datalist select textarea audio video canvas title".split())
+HIDDEN = set("head script style template noscript iframe object datalist audio video canvas title".split())
 #: Blocks with an empty line around them, and those on a line of their own.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCK = SPACED | set(
@@ -32,12 +34,28 @@ CLOSES = {
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     **{x: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for x in ("thead", "tbody", "tfoot")},
     "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
+    "input": ({"select"}, set()),
 }
 #: Tags that mean nothing outside a table.
 TABLE_PARTS = set("caption colgroup col thead tbody tfoot tr td th".split())
 #: What ends an open paragraph, and what shields one from outside.
 ENDS_PARAGRAPH = BLOCK - {"html", "body", "tr", "caption", "thead", "tbody", "tfoot"}
-PARAGRAPH_LIMITS = {"table", "td", "th", "caption", "button"}
+PARAGRAPH_LIMITS = {"table", "td", "th", "caption", "button", "foreignobject", "desc", "mtext"}
+#: Elements of drawings and formulas whose children are HTML again.
+HOLDS_HTML = {"svg": {"foreignobject", "desc", "title"}, "math": {"mi", "mo", "mn", "ms", "mtext"}}
+#: HTML elements that end an open drawing or formula.
+ENDS_DRAWING = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+#: Parts of a drawing that are not drawn themselves.
+UNDRAWN = set("defs desc metadata symbol clippath mask marker pattern".split())
+#: Formula elements that show their first child only, and those that set their children apart.
+FIRST_ONLY = {"semantics", "maction"}
+APART = {"mfrac", "mtable", "mtr"}
+#: Boxes inside a line, apart from the text around them.
+BOXES = {"": {"textarea", "select", "option"}, "svg": {"text", "foreignobject"}, "math": set()}
 IN_HEAD = set("base basefont bgsound link meta noscript script style template title head".split())
 #: Properties that leave out an element or its content, and the values that do.
 INVISIBLE = {"display": {"none"}, "visibility": {"hidden", "collapse"}, "content-visibility": {"hidden"}}
@@ -63,24 +81,78 @@ def declared(style: str) -> dict[str, str]:
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children")
+    """An element; ``kind`` is svg or math for parts of drawings and formulas,
+    ``inside`` the same for its children."""
+
+    __slots__ = ("tag", "attributes", "children", "kind", "inside", "label")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
+    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Node | None = None):
         self.tag, self.attributes, self.children = tag, attributes, []
+        self.kind = tag if tag in HOLDS_HTML else parent.inside if parent else ""
+        self.inside = "" if self.kind and self.holds_html() else self.kind
+        self.label = self.kind == "svg" and (tag == "text" or parent.label)
+
+    def holds_html(self) -> bool:
+        if self.tag == "annotation-xml":
+            return (self.attributes.get("encoding") or "").lower() in ("text/html", "application/xhtml+xml")
+        return self.tag in HOLDS_HTML[self.kind]
 
     def hidden(self) -> bool:
         a = self.attributes
+        style = declared(a.get("style") or "")
+        if self.kind == "svg":
+            style = {name: (a.get(name) or "").strip().lower() for name in ("display", "visibility")} | style
         return (
             self.tag in HIDDEN
             or "hidden" in a
-            or any(value in INVISIBLE[name] for name, value in declared(a.get("style") or "").items())
+            or any(value in INVISIBLE[name] for name, value in style.items())
             or self.tag == "dialog" and "open" not in a
+            or self.kind == "svg" and self.tag in UNDRAWN
+            or self.kind == "math" and self.tag == "mphantom"
         )
 
+    def boxed(self) -> bool:
+        return self.tag in BOXES[self.kind] or self.label and self.tag == "tspan" and "x" in self.attributes
+
+    def shown(self) -> list[Node | str]:
+        """The children that can be seen."""
+        if self.tag == "select":
+            return self.chosen()
+        if self.tag in ("option", "optgroup") and self.attributes.get("label"):
+            return [self.attributes["label"], *(self.children if self.tag == "optgroup" else [])]
+        if self.inside == "svg" and not self.label:
+            return [x for x in self.children if isinstance(x, Node)]
+        if self.inside == "math":
+            parts = [x for x in self.children if isinstance(x, Node) or x.strip()]
+            if self.tag in FIRST_ONLY:
+                return parts[:1]
+            return [x for part in parts for x in (part, " ")][:-1] if self.tag in APART else parts
+        return self.children
+
+    def chosen(self) -> list[Node | str]:
+        """What a closed list shows of its options; an open one shows them all."""
+        if "multiple" in self.attributes or re.fullmatch(r"\s*0*([2-9]|[1-9]\d+)\s*", self.attributes.get("size") or ""):
+            return self.children
+        selected, usable, waiting = [], [], [(x, False) for x in reversed(self.children)]
+        while waiting:
+            node, disabled = waiting.pop()
+            if isinstance(node, str):
+                continue
+            disabled = disabled or "disabled" in node.attributes
+            if node.tag != "option":
+                waiting += [(x, disabled) for x in reversed(node.children)]
+            elif "selected" in node.attributes:
+                selected.append(node)
+            elif not disabled:
+                usable.append(node)
+        return [x for option in selected[-1:] or usable[:1] for x in option.shown()]
+
 
 class TreeBuilder(HTMLParser):
     """The page as a tree; unclosed and stray tags are mended as browsers do."""
 
+    CDATA_CONTENT_ELEMENTS = (*HTMLParser.CDATA_CONTENT_ELEMENTS, "textarea")
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
@@ -105,17 +177,25 @@ class TreeBuilder(HTMLParser):
             return
         if tag not in IN_HEAD:
             self.close_until({"head"}, set())
+        if tag in ENDS_DRAWING:
+            while self.open[-1].inside:
+                self.open.pop()
         if tag in ENDS_PARAGRAPH:
             self.close_until({"p"}, PARAGRAPH_LIMITS)
         if tag in CLOSES:
             self.close_until(*CLOSES[tag])
-        node = Node(tag, dict(attrs))
+        node = Node(tag, dict(attrs), self.open[-1])
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Only parts of drawings and formulas end here, and boxes that would
+        otherwise take in the text after them."""
         self.handle_starttag(tag, attrs)
+        last = self.open[-1]
+        if last.tag == tag and (last.kind or tag in ("textarea", "select")):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -128,7 +208,18 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in ("td", "th", "table") and tag not in ("table", "tr", "thead", "tbody", "tfoot", "body"):
                 return
 
+    def unknown_decl(self, data: str) -> None:
+        if self.open[-1].inside and data.startswith("CDATA["):
+            self.handle_data(data[6:])
+
+    def close(self) -> None:
+        super().close()
+        if self.cdata_elem == "textarea" and self.rawdata:
+            self.handle_data(self.rawdata)
+
     def handle_data(self, data: str) -> None:
+        if self.cdata_elem == "textarea":
+            data = unescape(data if self.open[-1].children else re.sub(r"\A\r?\n", "", data))
         if self.open[-1].tag == "head" and data.strip():
             self.open.pop()
         self.open[-1].children.append(data)
@@ -214,7 +305,9 @@ def visible_text(html: str) -> str:
             if node.hidden():
                 continue
             steps.append((node, False))
-            steps += [(child, True) for child in reversed(node.children)]
+            steps += [(child, True) for child in reversed(node.shown())]
+            if node.boxed():
+                now.text(" ")
             if tag in BLOCK:
                 now.end_line(spaced=tag in SPACED and not (counters and tag in ("ul", "ol")))
             if tag == "br":
@@ -226,7 +319,7 @@ def visible_text(html: str) -> str:
                 now.text(node.attributes.get("alt") or "")
             elif tag == "input" and (node.attributes.get("type") or "text").lower() in ("button", "submit", "reset"):
                 now.text(node.attributes.get("value") or "")
-            elif tag == "pre":
+            elif tag in ("pre", "textarea"):
                 preformatted += 1
             elif tag in ("ul", "ol", "menu"):
                 start = node.attributes.get("start") or "1"
@@ -238,7 +331,7 @@ def visible_text(html: str) -> str:
             elif tag == "tr":
                 tables[-1].append([])
         else:
-            if tag == "pre":
+            if tag in ("pre", "textarea"):
                 preformatted -= 1
             elif tag in ("ul", "ol", "menu"):
                 counters.pop()
@@ -257,6 +350,8 @@ def visible_text(html: str) -> str:
                 tables[-1][-1].append(cell)
             elif tag == "table":
                 now.block(aligned(tables.pop()))
+            if node.boxed():
+                now.text(" ")
             if tag in BLOCK:
                 now.end_line(spaced=tag in SPACED and not (counters and tag in ("ul", "ol")))
     lines = layouts[0].finished()

@@ -42,6 +42,29 @@ def test_style_hides_by_whole_property(style, seen):
     assert visible_text(f'<div style="{style}"><p>text</div>') == ("text" if seen else "")
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p>So <math><mi>x</mi> <mo>=</mo> <mn>2</mn></math> holds", "So x=2 holds"),
+        ("<math><semantics><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>\\frac12</annotation></semantics></math>", "1 2"),
+        ("<svg><title>no</title><desc>no</desc><defs><text>no</text></defs>no<g><text>Jan</text><text>Feb</text></g></svg>", "Jan Feb"),
+        ("<svg><text><tspan x=0>one</tspan><tspan x=0>two</tspan></text><text display=none>no</text></svg>", "one two"),
+        ("<p><svg><foreignObject><p>label</p></foreignObject></svg>", "label"),
+        ("<div>a<svg/>b<math/>c</div>d", "abc\nd"),
+        ("<svg><defs><path/><div>after", "after"),
+        ("<svg><defs/><text><![CDATA[a < b]]></text></svg>", "a < b"),
+        ("Note<textarea>\n a &lt; <b>\n  c</textarea>end", "Note  a < <b>\n  c end"),
+        ("<textarea>left open", "left open"),
+        ("<div>a<textarea/>b<select/>c</div>", "a b c"),
+        ("In<select><option>Rome<option selected hidden>Oslo<option>Bern</select>now", "In Oslo now"),
+        ("<select><option disabled>Pick<optgroup disabled><option>Rome</optgroup><option>Oslo<option>Bern</select>", "Oslo"),
+        ("<select multiple><optgroup label=South><option>Rome</optgroup><option label=Oslo>no</select>", "South Rome Oslo"),
+    ],
+)
+def test_drawings_formulas_and_forms(html, text):
+    assert visible_text(html) == text
+
+
 def test_rows(spark):
     set_up(spark)
     rows = [(1, None, "old"), (2, "<p>a", "old"), (2, "<p>a", "old")]
