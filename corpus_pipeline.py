@@ -13,9 +13,6 @@ from riskloom.llm import language, packing, quality, secrets, simhash
 from riskloom.llm.common import set_up, stored, table
 from riskloom.llm.queries import tokenizer
 
-#: A text whose cosine with every learnt language is lower is in none of them.
-LEAST_RESEMBLANCE = 0.05
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -25,11 +22,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in one of the corpus's languages."""
+    """Documents with text in one of the corpus's languages, which are those that
+    documents are labelled with; short texts without a label stay."""
     set_up(spark)
-    found = language.identify_language(docs)
-    known = (F.col("lang_pred") != language.NO_LANGUAGE) & (F.col("score") >= LEAST_RESEMBLANCE)
-    return found.where(known).select(*docs.columns)
+    return language.keep_learnt_languages(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

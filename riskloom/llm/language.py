@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import summed_vectors, text_slices, texts_of, with_text_columns
+from riskloom.llm.common import stored, summed_vectors, text_slices, texts_of, with_text_columns
 from riskloom.llm.quality import fold
 
 DIMENSIONS = 1024
@@ -23,6 +23,10 @@ SEED = 17
 #: Distinct trigrams whose vectors are held at once.
 BLOCK = 4096
 NO_LANGUAGE = "und"
+#: Texts of fewer than 2 to this power characters are too short to tell languages apart.
+SHORTEST = 5
+#: A text in a language scores at least this share of what is usual for its length.
+LEAST_SHARE = 0.45
 
 
 class Letters:
@@ -142,3 +146,32 @@ def identify_language(df: DataFrame, keep: list[str] | None = None, text: str =
     kept = [c for c in (df.columns if keep is None else keep) if c not in ("held_out", *new)]
     given = df.withColumn("held_out", fold() == 2)
     return with_text_columns(given, new, load, text, [*kept, "held_out"])
+
+
+def least_scores(scored: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[float]]:
+    """Per language the score that a text of it reaches, by the power of two in
+    the text's length: a share of the median over held-out texts known to be in
+    it. A length without such texts takes the next shorter one's."""
+    size = F.floor(F.log2(F.length(text))).cast("int").alias("size")
+    right = scored.where(F.col("held_out") & (F.col("lang_pred") == F.col(lang)))
+    reached = right.groupBy("lang_pred", size).agg(F.percentile_approx("score", 0.5).alias("score"))
+    least: dict[str, list[float]] = {}
+    for name, at, median in sorted(reached.where(F.col("size") >= SHORTEST).collect()):
+        values = least.setdefault(name, [0.0] * 32)
+        values[at:] = [LEAST_SHARE * median] * (32 - at)
+    return least
+
+
+def keep_learnt_languages(df: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``df`` whose text is in one of the languages that ``lang`` names.
+
+    Texts without a letter go. Texts with a known language stay, as do those too
+    short to tell; all others must reach ``least_scores`` of their nearest one."""
+    scored = stored(identify_language(df, text=text, lang=lang), "languages")
+    least = least_scores(scored, text, lang)
+    needed = F.lit(0.0)
+    if least:
+        by_language = F.create_map(*(x for name, values in least.items() for x in (F.lit(name), F.lit(values))))
+        needed = F.coalesce(by_language[F.col("lang_pred")][F.floor(F.log2(F.length(text))).cast("int")], needed)
+    known = F.col(lang).isNotNull() | (F.col("score") >= needed)
+    return scored.where((F.col("lang_pred") != NO_LANGUAGE) & known).select(*df.columns)

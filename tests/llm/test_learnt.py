@@ -3,6 +3,10 @@
 import os
 import zlib
 
+import pytest
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from riskloom.llm import language, quality
 from riskloom.llm.common import set_up
 
@@ -35,6 +39,31 @@ def test_language(spark):
     assert sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.99 * len(rows)
 
 
+@pytest.mark.parametrize("left_out", ["de", "es", "fr"])
+def test_unlearnt_language_goes(spark, left_out):
+    docs, _ = tables(spark)
+    unlabelled = (F.col("lang") == left_out) | (F.col("doc_id") % 5 == 0)
+    given = docs.withColumn("source", F.col("lang")).withColumn("lang", F.when(~unlabelled, F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, given, "")
+    assert kept.columns == docs.columns
+
+    def counts(df):
+        long = df.where("lang is null and length(text) >= 32")
+        return {r["foreign"]: r["count"] for r in long.groupBy((F.col("source") == left_out).alias("foreign")).count().collect()}
+
+    before, after = counts(given), counts(kept)
+    assert after.get(True, 0) <= 0.02 * before[True]
+    assert after[False] >= 0.98 * before[False]
+
+
+def test_short_and_labelled_texts_stay(spark):
+    docs, _ = tables(spark)
+    few = docs.limit(500).select("doc_id", "text", "lang")
+    rows = [(-1, "zyzzyva", None), (-2, "12 34 !", "en"), (-3, "Собака быстро бежит по улице и лает", None), (-4, "Qwghlm " * 9, "en")]
+    kept = corpus_pipeline.keep_known_languages(spark, few.union(spark.createDataFrame(rows, few.schema)), "")
+    assert {r["doc_id"] for r in kept.where("doc_id < 0").collect()} == {-1, -4}
+
+
 def test_odd_rows_and_nothing_to_learn_from(spark):
     df = spark.createDataFrame(ODD, SCHEMA)
     none = spark.createDataFrame([], "doc_id long, quality int")
