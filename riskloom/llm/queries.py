@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import forest, language, packing, pages, pieces, quality, secrets, simhash, topk
+from riskloom.llm import forest, language, packing, pages, pieces, quality, secrets, simhash, topk, toxicity
 from riskloom.llm.common import table
 
 
@@ -62,3 +62,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return language.identify_language(table(spark, folder, "documents"), keep=["doc_id"])
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels."""
+    return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), keep=["doc_id"])
