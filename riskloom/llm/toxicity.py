@@ -27,6 +27,8 @@ DISCOUNT = 2.0
 PASSAGE = 4
 #: The model goes to all tasks up to this many words (12 bytes each); a larger one is joined.
 SHIPPED_WORDS = 4_000_000
+#: Labels go to all tasks up to this many rows, so that no text has to move to its label.
+SHIPPED_LABELS = 5_000_000
 #: Word hashes that a task remembers at once.
 REMEMBERED = 500_000
 TOXIC_FROM = 0.5
@@ -61,23 +63,24 @@ def word_places(labelled: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
+        start = np.zeros(1, dtype=np.uint64)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                toxic = part.column("toxic").to_numpy(zero_copy_only=False)
-                texts = texts_of(part, "text")
-                for kind in (0, 1):
-                    words = [np.concatenate([[np.uint64(0)], hashes.of(x)]) for x, k in zip(texts, toxic) if k == kind]
-                    if words:
-                        word = np.concatenate([x[1:] for x in words])
-                        place = np.concatenate([x[:-1] * np.uint64(0x9E3779B97F4A7C15) + x[1:] for x in words])
-                        place, first = np.unique(place, return_index=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(first), kind)), pa.array(word[first].view(np.int64)), pa.array(place.view(np.int64))],
-                            names=["toxic", "word", "place"],
-                        )
-
-    places = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "toxic long, word long, place long")
-    return places.distinct().groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("plain"))
+                words, places = [], []
+                for text, toxic in zip(texts_of(part, "text"), part.column("toxic").to_pylist()):
+                    found = np.concatenate([start, hashes.of(text)])
+                    words.append(found[1:])
+                    # The word before, in 31 bits, and the kind of text in the last one.
+                    places.append(found[:-1] >> np.uint64(32) & np.uint64(0xFFFFFFFE) | np.uint64(toxic))
+                word, place = np.concatenate(words), np.concatenate(places)
+                _, first = np.unique(word * np.uint64(0x9E3779B97F4A7C15) + place, return_index=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word[first].view(np.int64)), pa.array(place[first].astype(np.uint32).view(np.int32))], names=["word", "place"]
+                )
+
+    toxic = F.col("place").bitwiseAND(1)
+    places = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "word long, place int")
+    return places.distinct().groupBy("word").agg(F.count_if(toxic == 1).alias("toxic"), F.count_if(toxic == 0).alias("plain"))
 
 
 def word_evidence(places: DataFrame) -> tuple[DataFrame, float] | None:
@@ -85,19 +88,24 @@ def word_evidence(places: DataFrame) -> tuple[DataFrame, float] | None:
     texts, and the value of all other words. A word that stands in no more places
     than the discount in either kind has that value too and is left out. None
     when one kind has no word."""
-
-    def held(kind: str) -> Column:
-        return F.least(F.col(kind).cast("double"), F.lit(DISCOUNT))
-
     kinds = ("toxic", "plain")
-    total = places.agg(*(F.sum(x).alias(x) for x in kinds), *(F.sum(held(x)).alias(f"{x}_held") for x in kinds)).first()
+    held = {x: F.least(F.col(x).cast("double"), F.lit(DISCOUNT)) for x in kinds}
+    known = F.when((F.col("toxic") > DISCOUNT) | (F.col("plain") > DISCOUNT), F.col("word"))
+    # All rare words become one row, whose word is null.
+    counts = stored(
+        places.select(known.alias("word"), *kinds, *(held[x].alias(f"{x}_held") for x in kinds))
+        .groupBy("word")
+        .agg(*(F.sum(x).alias(x) for x in (*kinds, "toxic_held", "plain_held"))),
+        "word-places",
+    )
+    total = counts.agg(*(F.sum(x).alias(x) for x in counts.columns[1:])).first()
     if not total["toxic"] or not total["plain"]:
         return None
     back = {x: total[f"{x}_held"] / total[x] for x in kinds}
-    shared = (held("toxic") + held("plain")) / (total["toxic_held"] + total["plain_held"])
-    chance = {x: (F.col(x) - held(x)) / total[x] + back[x] * shared for x in kinds}
-    known = places.where((F.col("toxic") > DISCOUNT) | (F.col("plain") > DISCOUNT))
-    return known.select("word", F.ln(chance["toxic"] / chance["plain"]).alias("value")), float(np.log(back["toxic"] / back["plain"]))
+    shared = (F.col("toxic_held") + F.col("plain_held")) / (total["toxic_held"] + total["plain_held"])
+    toxic, plain = ((F.col(x) - F.col(f"{x}_held")) / total[x] + back[x] * shared for x in kinds)
+    value = F.ln(toxic / plain).alias("value")
+    return counts.where("word is not null").select("word", value), float(np.log(back["toxic"] / back["plain"]))
 
 
 def highest_passage(values: np.ndarray) -> float:
@@ -174,21 +182,18 @@ def score_toxicity(df: DataFrame, labels: DataFrame, keep: list[str] | None = No
     """
     new = ["held_out", "score", "predicted", "evidence"]
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
-    given = df.withColumn("held_out", fold() == 0)
-    known = (
-        df.where(fold() != 0)
-        .select("doc_id", F.col(text).alias("text"))
-        .join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-    )
-    learnt = word_evidence(stored(word_places(known.where(fold() != 4)), "word-places"))
+    learnable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").where(fold() != 0)
+    if learnable.count() <= SHIPPED_LABELS:
+        learnable = F.broadcast(learnable)
+    known = df.where(fold().isin(1, 2, 3)).select("doc_id", F.col(text).alias("text")).join(learnable, "doc_id")
+    learnt = word_evidence(word_places(known))
+    given = df.select(*(F.col(f"`{c}`") for c in kept), *(F.col(f"`{x}`").alias(y) for x, y in ((text, "_text"), ("doc_id", "_key"))))
     chance = F.lit(0.0)
     if learnt:
-        evidence, other = learnt
-        tried = with_evidence(known.where(fold() == 4), evidence, other, ["toxic"])
+        given = stored(with_evidence(given, *learnt, [*kept, "_key"], "_text"), "toxic-evidence")
+        tried = given.where(fold("_key") == 4).join(learnable.withColumnRenamed("doc_id", "_key"), "_key")
         found = tried.groupBy(F.round("evidence", 3).alias("evidence"), "toxic").agg(F.count("*").alias("n")).toPandas()
-        given = with_evidence(given, evidence, other, [*kept, "held_out"], text)
         if found["toxic"].nunique() == 2:
             chance = 1 / (1 + F.exp(STEEPNESS * (least_toxic(found) - F.col("evidence"))))
-    return given.select(*(F.col(f"`{c}`") for c in kept), "held_out", chance.alias("score")).withColumn(
-        "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
-    )
+    scored = given.select(*(F.col(f"`{c}`") for c in kept), (fold("_key") == 0).alias("held_out"), chance.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
