@@ -125,8 +125,9 @@ def leaf_links(classes: DataFrame, least: float) -> DataFrame:
             leaves = pa.ListArray.from_arrays(pa.array(ends), pa.array(leaf[order]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "copies", "v")), leaves], names=["node", "copies", "v", "leaves"])
 
+    kind = classes.schema["v"].dataType.simpleString()
     grown = stored(
-        classes.select("node", "copies", "v").mapInArrow(grow, "node long, copies long, v array<float>, leaves array<long>"), "vector-leaves"
+        classes.select("node", "copies", "v").mapInArrow(grow, f"node long, copies long, v {kind}, leaves array<long>"), "vector-leaves"
     )
     members = grown.select("*", F.explode("leaves").alias("leaf"))
     sizes = grown.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count()

@@ -9,6 +9,7 @@ about equally expensive.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,6 +23,8 @@ from riskloom.llm.common import text_slices, texts_of
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: ``tiktoken`` gives up on far longer runs of white space than this.
+LONG_SPACE = re.compile(r"\s{100000}")
 #: Sequences that are filled together.
 WINDOW = 256
 #: Cost of a piece of n tokens: LINEAR * n + QUADRATIC * n * n.
@@ -31,7 +34,7 @@ LINEAR, QUADRATIC = 1.0, 1 / 1024
 class ByteEncoder:
     """Ids of a byte-level BPE ``tokenizers`` file. Plain texts go through the
     faster ``tiktoken`` with the same vocabulary, texts that hold one of the
-    file's special strings through ``tokenizers``."""
+    file's special strings or very long white space through ``tokenizers``."""
 
     def __init__(self, content: str):
         import tiktoken
@@ -50,7 +53,7 @@ class ByteEncoder:
         self.fast = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        if any(x in text for x in self.special):
+        if any(x in text for x in self.special) or LONG_SPACE.search(text):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.array(self.fast.encode_ordinary(text), dtype="<u4")
 

@@ -79,7 +79,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
     out: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Equal scores rank by smaller key. Fewer than ``k`` other rows give fewer
-    ranks, an empty table none. Rows must be usable (see ``usable_vectors``).
+    ranks, an empty table none. Rows must be usable (see ``usable_vectors``) and have a
+    key. A key of several rows is one query, by the smallest of its vectors; as
+    neighbours, each of its rows takes a rank.
     """
     rows = stored(vectors.select(F.col(key).alias("id"), F.col(vector).alias("v"), is_query.alias("q")), "search-vectors")
     found = rows.agg(
@@ -114,7 +116,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
     group = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(groups, 1))).cast("int").alias("group")
     index = rows.select("id", "v").mapInArrow(near, "id long, v array<double>, pivot int, away double")
-    asked = rows.where("q").select("id", "v").mapInArrow(bound, "id long, v array<double>, least double")
+    asked = rows.where("q").groupBy("id").agg(F.min("v").alias("v")).mapInArrow(bound, "id long, v array<double>, least double")
     every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name) for name, n in (("group", max(groups, 1)), ("pivot", PIVOTS), ("part", parts))]
     index = index.select("id", "v", "away", "pivot", part, every[0])
     asked = asked.select("*", group).select("*", every[1]).select("*", every[2])

@@ -45,3 +45,9 @@ def test_links_and_groups_equal_all_pairs(spark, monkeypatch):
 def test_empty_and_unusable_tables(spark):
     assert forest.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [tuple(r) for r in forest.near_vectors(spark.createDataFrame([(5, None, "x")], SCHEMA)).collect()] == [(5, 0, 5, True)]
+
+
+def test_vectors_of_doubles(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0])]
+    got = forest.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]

@@ -9,7 +9,7 @@ from riskloom.llm.common import set_up
 from riskloom.llm.queries import tokenizer
 
 #: Made up for the test: white space of all kinds, the vocabulary's special string, one very long text.
-TEXTS = [None, "", "a", "it's  12\n\n ok　\x1c!", "x <|endoftext|>y", "é🙂 漢字", "long text here. " * 20_000]
+TEXTS = [None, "", "a", "it's  12\n\n ok　\x1c!", "x <|endoftext|>y", "é🙂 漢字", "long text here. " * 20_000, " " * 1_000_000, "a" + "\n" * 1_000_000 + "b"]
 
 
 def test_pieces_tile_documents_and_sequences(spark, sf0001):

@@ -38,3 +38,11 @@ def test_fewer_rows_than_asked_for_and_huge_components(spark):
     rows = [(0, [1e7, 1.0], 0), (1, [1e7, 2.0], 0), (20, [-3.0, 5.5], 0)]
     assert search(spark, rows, 20, 20) == brute_force(rows, 20, 20)
     assert search(spark, [], 20, 20) == []
+
+
+def test_repeated_keys_are_one_query(spark):
+    rows = [(i, [float(i % 7), 1.0], 0) for i in range(60)]
+    # The key 20 twice with equal vectors: one query, and two neighbours of every other.
+    found = search(spark, [*rows, rows[20]], 5, 20)
+    assert [r[:2] for r in found] == [(q, n) for q in (0, 20, 40) for n in range(1, 6)]
+    assert [r for r in found if r[0] == 20] == [r for r in brute_force(rows, 5, 20) if r[0] == 20]
