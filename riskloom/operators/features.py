@@ -62,11 +62,14 @@ def account_history(valid: DataFrame, bucket_seconds: int | None = None, counted
 
 
 def build_features(
-    enriched_valid: DataFrame, bucket_seconds: int | None = None, counted: DataFrame | None = None
+    enriched_valid: DataFrame,
+    bucket_seconds: int | None = None,
+    counted: DataFrame | None = None,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Feature rows from valid transactions that carry ``home_country`` and
-    ``risk_tier`` (see ``quality.valid_enriched``); for the other arguments see
-    ``account_history``."""
+    ``risk_tier`` (see ``quality.valid_enriched``), and the columns named in ``also``; for the
+    other arguments see ``account_history``."""
     hist = account_history(enriched_valid, bucket_seconds, counted)
     return hist.select(
         *[c for c in TRANSACTION_COLUMNS if c != "amount"],
@@ -80,7 +83,8 @@ def build_features(
         C.merchant_risk_score(F.col("risk_tier")).alias("merchant_risk_score"),
         F.lit(contract.FEATURE_VERSION).alias("feature_version"),
         F.to_date(F.col("event_time")).alias("event_date"),
-    ).select(*FEATURE_DATASET_COLUMNS)
+        *also,
+    ).select(*FEATURE_DATASET_COLUMNS, *also)
 
 
 def feature_violations(features: DataFrame) -> DataFrame:

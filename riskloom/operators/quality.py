@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom import contract
 from riskloom.operators.ordered import positions
+from riskloom.operators.account_state import at_event_time
 from riskloom.sources.tables import TRANSACTION_COLUMNS
 
 COPIES = "_copies"
@@ -120,20 +121,29 @@ def quarantine_reason(duplicate: F.Column) -> F.Column:
     )
 
 
-def _classified_firsts(firsts: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
+def _classified_firsts(
+    firsts: DataFrame, accounts: DataFrame, merchants: DataFrame, account_updates: DataFrame | None = None
+) -> DataFrame:
     rows = with_references(firsts.select(*TRANSACTION_COLUMNS), accounts, merchants)
+    if account_updates is not None:
+        # Rows without an account or a time are quarantined whatever their state.
+        placed = F.col("account_id").isNotNull() & F.col("event_time").isNotNull()
+        rows = at_event_time(rows.where(placed), account_updates).unionByName(rows.where(~placed))
     return rows.withColumn("quarantine_reason", quarantine_reason(F.lit(False)))
 
 
-def classify_transactions(transactions: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
+def classify_transactions(
+    transactions: DataFrame, accounts: DataFrame, merchants: DataFrame, account_updates: DataFrame | None = None
+) -> DataFrame:
     """Every input row (repeats included) with ``quarantine_reason`` (null when
     valid, see ``quarantine_reason``) and ``copy_number``. The first row of
     each id also has its reference flags and the enrichment columns
     ``home_country``, ``home_region``, ``risk_tier`` and ``merchant_ref``;
-    they are null for the others, whose reason doesn't depend on them.
+    they are null for the others, whose reason doesn't depend on them. With
+    ``account_updates`` an account is taken as it was at the time of the event.
     """
     firsts = first_rows(transactions)
-    known = _classified_firsts(firsts, accounts, merchants).withColumn("copy_number", F.lit(1))
+    known = _classified_firsts(firsts, accounts, merchants, account_updates).withColumn("copy_number", F.lit(1))
     # References are looked at last, so a repeat needs none.
     unknown = F.lit(None).cast("boolean")
     repeats = (

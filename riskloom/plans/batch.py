@@ -250,3 +250,16 @@ def write_raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     tables = {"accounts": t.accounts, "merchants": t.merchants, "transactions": t.transactions}
     return snapshot.write_snapshot(spark, tables, scratch_path(spark, "snapshot"))
+
+
+def build_features_with_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature job in which each transaction meets its account as it was at
+    the time of the event, so that later moves never leak into training data."""
+    t = Tables(spark, tables_dir)
+    out = scratch_path(spark, "account-history-features")
+    run = feature_job.run_feature_job(spark, t.transactions, t.accounts, t.merchants, out, t.account_updates)
+    return spark.read.parquet(run.features_path).select(
+        "id", "account_id", "event_time", "home_country", "amount", "hour_sin", "hour_cos", "account_tx_count_1h",
+        "account_avg_amount_30d", "amount_to_avg_ratio", "country_mismatch", "merchant_risk_score", "is_fraud",
+        "feature_version", "event_date",
+    )

@@ -125,8 +125,12 @@ def run_feature_job(
     accounts: DataFrame,
     merchants: DataFrame,
     output_dir: str,
+    account_updates: DataFrame | None = None,
 ) -> FeatureRun:
-    """Run the whole batch job into ``output_dir``; always appends a run record."""
+    """Run the whole batch job into ``output_dir``; always appends a run record.
+
+    With ``account_updates`` every transaction meets its account as it was at the
+    time, and the dataset also holds the ``home_country`` of that time."""
     prepare(spark)
     run = FeatureRun(output_dir=output_dir, **layout(output_dir))
     run.started_at = _now()
@@ -141,9 +145,12 @@ def run_feature_job(
             "merchants": lineage.fingerprint_value(merchants)[1],
             "transactions": lineage.fingerprint_of(shape),
         }
+        if account_updates is not None:
+            account_updates = conform(account_updates, "account_updates")
+            run.input_fingerprints["account_updates"] = lineage.fingerprint_value(account_updates)[1]
         run.processed_rows = int(shape["row_count"])
         # The quarantine and the features both read the classified rows.
-        classified = quality.classify_transactions(transactions, accounts, merchants)
+        classified = quality.classify_transactions(transactions, accounts, merchants, account_updates)
         classified_path = scratch_path(spark, "classified")
         classified.write.parquet(classified_path)
         classified = spark.read.schema(classified.schema).parquet(classified_path)
@@ -154,7 +161,8 @@ def run_feature_job(
         valid = classified.where(F.col("quarantine_reason").isNull()).select(
             *TRANSACTION_COLUMNS, "home_country", "home_region", "risk_tier"
         )
-        write_features(feat.build_features(valid), run.features_path)
+        also = () if account_updates is None else ("home_country",)
+        write_features(feat.build_features(valid, also=also), run.features_path)
 
         # The manifest describes what was written (read back), and its row
         # count is the published count; the range-partitioned write samples

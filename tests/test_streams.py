@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.plans import reference_sql, streams
 from riskloom.sources.tables import Tables
-from riskloom.streaming import alerts, reviews, validation
+from riskloom.streaming import alerts, features, responses, reviews, validation
 
 from .oracle import assert_same, duck, normalise
 
@@ -181,3 +181,44 @@ def test_ingest_stream_equals_one_batch(spark, tmp_dir, folder):
     assert got.select("batch_id").distinct().count() == 3
     want = normalise([tuple(r) for r in spark.read.parquet(batch_out).select(*cols).collect()])
     assert normalise([tuple(r) for r in got.select(*cols).collect()]) == want
+
+
+def expected_arrival_features(tables: str):
+    """A plain replay: each valid row sees the valid rows of its account stored before it."""
+    path = os.path.join(tables, "transactions.parquet")
+    con = duck(tables)
+    con.execute(f"CREATE TABLE t AS SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival) AS k FROM ({arrival_sql(path)})")
+    con.execute("""CREATE TABLE v AS SELECT t.*, a.home_country FROM t JOIN accounts a ON a.id = t.account_id JOIN merchants m ON m.id = t.merchant_id
+        WHERE k = 1 AND t.id IS NOT NULL AND event_time IS NOT NULL AND amount > 0 AND currency IN ('USD', 'GBP', 'CAD', 'EUR')""")
+    rows = con.execute("""
+        SELECT v.id, count(p.id) FILTER (p.event_time >= v.event_time - INTERVAL 3600 SECOND) AS n1,
+               coalesce(CAST(sum(p.amount) AS DOUBLE) / nullif(count(p.id), 0), 0.0) AS mean, CAST(v.country <> v.home_country AS BIGINT)
+        FROM v LEFT JOIN v p ON p.account_id = v.account_id AND p.arrival < v.arrival AND p.event_time < v.event_time
+             AND p.event_time >= v.event_time - INTERVAL 2592000 SECOND
+        GROUP BY ALL""").fetchall()
+    return normalise(rows, 4)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feature_stream_sees_only_what_arrived_before(spark, tmp_dir, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    source, landing = os.path.join(tables, "transactions.parquet"), os.path.join(tmp_dir, "in")
+    os.makedirs(landing)
+    t = Tables(spark, tables)
+    for first, last in ((0, 2), (2, 3)):  # a stop and a restart between the second and the third file
+        land_in_parts(source, landing, "transactions", 3, first, last)
+        paths = features.run_feature_stream(spark, landing, t.accounts, t.merchants, os.path.join(tmp_dir, "out"), max_files_per_trigger=1)
+    got = features.read_features(spark, paths).select("id", "account_tx_count_1h", "account_avg_amount_30d", "country_mismatch")
+    assert normalise([tuple(r) for r in got.collect()], 4) == expected_arrival_features(tables)
+
+
+@pytest.mark.parametrize("late", [None, "400 days"])
+def test_response_stream_takes_either_side_first(spark, tmp_dir, odd, late):
+    scores, actions = os.path.join(tmp_dir, "scores"), os.path.join(tmp_dir, "actions")
+    os.makedirs(scores), os.makedirs(actions)
+    pairs = ((scores, "risk_scores", "id"), (actions, "review_actions", "action_id"))
+    for first, last in ((0, 2), (2, 4)):
+        for folder, table, order in pairs:
+            land_in_parts(os.path.join(odd, f"{table}.parquet"), folder, table, 4, first, last, order_by=order)
+        paths = responses.run_response_stream(spark, scores, actions, os.path.join(tmp_dir, "out"), late=late, max_files_per_trigger=1)
+    assert_same(responses.read_response_times(spark, paths), odd, reference_sql("alert_response_times"))
