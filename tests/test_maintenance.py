@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from riskloom.operators import dimensions, monitoring, scores
+from riskloom.operators import dimensions, models, monitoring, scores
 from riskloom.plans import backtest, batch, feature_job, release, reviews, training_set
 from riskloom.plans.monitoring import audit_feature_parity
 from riskloom.plans.training import directory_sha256
@@ -150,3 +152,18 @@ def test_online_features_equal_batch_features_unless_payloads_came_late(spark, s
     history = {"account_tx_count_1h", "account_avg_amount_30d", "amount_to_avg_ratio"}
     assert all(set(r["differing"]) <= history for r in found)
     assert all(r["batch_tx_count_1h"] >= r["online_tx_count_1h"] for r in found)
+
+
+def test_later_months_never_change_what_a_month_learns(spark, tmp_dir):
+    """Made-up features of four months: a month's trees with and without the months after it."""
+    pick = random.Random(2)
+    rows = []
+    for i in range(1600):
+        fraud = float(pick.random() < 0.2)
+        rows.append((f"{i:05d}", i % 4, Vectors.dense([pick.random() + 0.4 * fraud for _ in range(8)]), fraud))
+    trees = []
+    for name, part in (("all", rows), ("until", [r for r in reversed(rows) if r[1] < 3])):
+        spark.createDataFrame(part, ["id", "month", models.FEATURES, models.LABEL]).write.parquet(f"{tmp_dir}/{name}")
+        train = spark.read.parquet(f"{tmp_dir}/{name}").where("month = 0").withColumn(models.WEIGHT, F.lit(1.0))
+        trees.append(models.gbt(1, 3).fit(models.steady_layout(train)).toDebugString.split("\n", 1)[1])
+    assert trees[0] == trees[1]
