@@ -2,13 +2,16 @@
 
 A page becomes a tree with the end tags that HTML implies, hidden parts are
 left out, and the rest is laid out: blocks on lines of their own, list items
-with marks, table cells in aligned columns, preformatted text as it is. Labels
+with marks, table cells in aligned columns, also where cells span several of
+them, preformatted text as it is. Labels
 of drawings, formulas, filled text areas and chosen options are text too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from html import unescape
 from html.parser import HTMLParser
 
@@ -57,8 +60,14 @@ APART = {"mfrac", "mtable", "mtr"}
 #: Boxes inside a line, apart from the text around them.
 BOXES = {"": {"textarea", "select", "option"}, "svg": {"text", "foreignobject"}, "math": set()}
 IN_HEAD = set("base basefont bgsound link meta noscript script style template title head".split())
-#: Properties that leave out an element or its content, and the values that do.
-INVISIBLE = {"display": {"none"}, "visibility": {"hidden", "collapse"}, "content-visibility": {"hidden"}}
+#: Properties that leave out an element with all it holds, and the values that do.
+INVISIBLE = {"display": {"none"}, "content-visibility": {"hidden"}}
+#: What an element's own ``visibility`` says; any other value is its parent's.
+VISIBILITY = {"visible": True, "initial": True, "hidden": False, "collapse": False}
+#: Table parts that ``visibility: collapse`` takes away.
+COLLAPSIBLE = {"tr", "thead", "tbody", "tfoot"}
+#: The most columns and rows that HTML lets one cell span.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 #: One declaration of a style attribute; strings and brackets may hold semicolons.
 DECLARATION = re.compile(r"""(?:"[^"]*"?|'[^']*'?|\((?:"[^"]*"?|'[^']*'?|[^"')])*+\)?|[^;"'(])++""")
@@ -67,13 +76,13 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 def declared(style: str) -> dict[str, str]:
-    """The values that a style attribute gives the properties in ``INVISIBLE``;
-    the last one counts, an important one before others."""
+    """The values that a style attribute gives ``visibility`` and the properties in
+    ``INVISIBLE``; the last one counts, an important one before others."""
     values, important = {}, set()
     for declaration in DECLARATION.findall(STYLE_COMMENT.sub(" ", style)):
         name, _, value = declaration.lower().partition(":")
         name, (value, mark, _) = name.strip(), value.partition("!")
-        if name in INVISIBLE and KEYWORDS.fullmatch(value.strip()) and (mark or name not in important):
+        if (name in INVISIBLE or name == "visibility") and KEYWORDS.fullmatch(value.strip()) and (mark or name not in important):
             values[name] = value.strip()
             if mark:
                 important.add(name)
@@ -97,15 +106,20 @@ class Node:
             return (self.attributes.get("encoding") or "").lower() in ("text/html", "application/xhtml+xml")
         return self.tag in HOLDS_HTML[self.kind]
 
-    def hidden(self) -> bool:
-        a = self.attributes
-        style = declared(a.get("style") or "")
+    def style(self) -> dict[str, str]:
+        style = declared(self.attributes.get("style") or "")
         if self.kind == "svg":
-            style = {name: (a.get(name) or "").strip().lower() for name in ("display", "visibility")} | style
+            return {x: (self.attributes.get(x) or "").strip().lower() for x in ("display", "visibility")} | style
+        return style
+
+    def hidden(self, style: dict[str, str]) -> bool:
+        """Whether nothing of the element is seen, whatever its children say."""
+        a = self.attributes
         return (
             self.tag in HIDDEN
             or "hidden" in a
-            or any(value in INVISIBLE[name] for name, value in style.items())
+            or any(style.get(name) in values for name, values in INVISIBLE.items())
+            or self.tag in COLLAPSIBLE and style.get("visibility") == "collapse"
             or self.tag == "dialog" and "open" not in a
             or self.kind == "svg" and self.tag in UNDRAWN
             or self.kind == "math" and self.tag == "mphantom"
@@ -118,6 +132,8 @@ class Node:
         """The children that can be seen."""
         if self.tag == "select":
             return self.chosen()
+        if self.tag == "details" and "open" not in self.attributes:
+            return [x for x in self.children if isinstance(x, Node) and x.tag == "summary"][:1]
         if self.tag in ("option", "optgroup") and self.attributes.get("label"):
             return [self.attributes["label"], *(self.children if self.tag == "optgroup" else [])]
         if self.inside == "svg" and not self.label:
@@ -129,6 +145,15 @@ class Node:
             return [x for part in parts for x in (part, " ")][:-1] if self.tag in APART else parts
         return self.children
 
+    def spans(self) -> tuple[int, int]:
+        """How many columns and rows a table cell takes; no rows are all that follow."""
+
+        def number(name: str, least: int, most: int) -> int:
+            digits = re.match(r"\s*\+?0*(\d+)", self.attributes.get(name) or "")
+            return min(max(int(digits[1][:9]), least), most) if digits else 1
+
+        return number("colspan", 1, MOST_COLUMNS), number("rowspan", 0, MOST_ROWS)
+
     def chosen(self) -> list[Node | str]:
         """What a closed list shows of its options; an open one shows them all."""
         if "multiple" in self.attributes or re.fullmatch(r"\s*0*([2-9]|[1-9]\d+)\s*", self.attributes.get("size") or ""):
@@ -157,29 +182,38 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        #: Where open elements of each tag stand in ``open``, so that deep pages need no search.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def push(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.open))
+        self.open.append(node)
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+
+    def innermost(self, tags: set[str]) -> int:
+        return max((self.places[x][-1] for x in tags if self.places[x]), default=0)
 
     def close_until(self, tags: set[str], limits: set[str]) -> None:
         """Ends the outermost open element of ``tags`` inside the nearest limit."""
-        found = None
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in limits:
-                break
-            if self.open[i].tag in tags:
-                found = i
-        if found:
-            del self.open[found:]
+        limit = self.innermost(limits)
+        inside = [places[i] for places in map(self.places.__getitem__, tags) if (i := bisect_right(places, limit)) < len(places)]
+        if inside:
+            self.close_from(min(inside))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             self.root.attributes.update(attrs)
             return
-        if tag in TABLE_PARTS and not any(x.tag == "table" for x in self.open):
+        if tag in TABLE_PARTS and not self.places["table"]:
             return
         if tag not in IN_HEAD:
             self.close_until({"head"}, set())
         if tag in ENDS_DRAWING:
             while self.open[-1].inside:
-                self.open.pop()
+                self.close_from(len(self.open) - 1)
         if tag in ENDS_PARAGRAPH:
             self.close_until({"p"}, PARAGRAPH_LIMITS)
         if tag in CLOSES:
@@ -187,7 +221,7 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, dict(attrs), self.open[-1])
         self.open[-1].children.append(node)
         if tag not in VOID:
-            self.open.append(node)
+            self.push(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         """Only parts of drawings and formulas end here, and boxes that would
@@ -195,18 +229,16 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
         last = self.open[-1]
         if last.tag == tag and (last.kind or tag in ("textarea", "select")):
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_starttag("br", [])
             return
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
-            if self.open[i].tag in ("td", "th", "table") and tag not in ("table", "tr", "thead", "tbody", "tfoot", "body"):
-                return
+        place = self.innermost({tag})
+        outside = tag in ("table", "tr", "thead", "tbody", "tfoot", "body")
+        if place and (outside or place >= self.innermost({"td", "th", "table"})):
+            self.close_from(place)
 
     def unknown_decl(self, data: str) -> None:
         if self.open[-1].inside and data.startswith("CDATA["):
@@ -221,7 +253,7 @@ class TreeBuilder(HTMLParser):
         if self.cdata_elem == "textarea":
             data = unescape(data if self.open[-1].children else re.sub(r"\A\r?\n", "", data))
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -264,16 +296,73 @@ class Layout:
         return lines[start:stop]
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Table rows with every column as wide as its widest cell line."""
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(line) for row in rows if i < len(row) for line in row[i]), default=0) for i in range(columns)]
-    lines = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            cells = [(cell[n] if n < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip())
-    return lines
+class Table:
+    """Rows of cells, each its lines with the columns and rows it spans. Rows of
+    one head, body or foot belong together: no cell reaches beyond them."""
+
+    def __init__(self):
+        self.rows: list[list[tuple[list[str], int, int]]] = []
+        self.ends: list[int] = []
+
+    def end_group(self) -> None:
+        self.ends.append(len(self.rows))
+
+    def add(self, lines: list[str], columns: int, rows: int) -> None:
+        if not self.rows:
+            self.rows.append([])
+        self.rows[-1].append((lines, columns, rows))
+
+    def placed(self) -> list[list[tuple[int, int, list[str]]]]:
+        """Per row its cells as first column, column after the last, and lines:
+        each takes the next columns that no cell from above reaches into."""
+        placed, taken = [], []
+        ends = [*self.ends, len(self.rows)]
+        for y, row in enumerate(self.rows):
+            group_end = ends[bisect_right(ends, y)]
+            taken = [x for x in taken if x[2] > y] if row else taken
+            cells, reaching, column, above = [], [], 0, 0
+            for lines, columns, rows in row:
+                while above < len(taken) and taken[above][0] <= column:
+                    column = max(column, taken[above][1])
+                    above += 1
+                cells.append((column, column + columns, lines))
+                end = min(y + rows, group_end) if rows else group_end
+                if end > y + 1:
+                    reaching.append((column, column + columns, end))
+                column += columns
+            placed.append(cells)
+            if reaching:
+                joined: list[tuple[int, int, int]] = []
+                for start, stop, end in sorted(taken + reaching):
+                    if joined and joined[-1][1:] == (start, end):
+                        start = joined.pop()[0]
+                    joined.append((start, stop, end))
+                taken = joined
+        return placed
+
+    def lines(self) -> list[str]:
+        """The rows as text, every column as wide as its widest cell line; a
+        spanning cell widens the last of its columns if they are too narrow."""
+        placed = self.placed()
+        starts = sorted({start for row in placed for start, _, _ in row})
+        widths = [0] * len(starts)
+        rows = [[(bisect_left(starts, a), bisect_left(starts, b), lines) for a, b, lines in row] for row in placed]
+        for first, after, lines in sorted((x for row in rows for x in row), key=lambda x: x[1] - x[0]):
+            room = sum(widths[first:after]) + 2 * (after - first - 1)
+            widths[after - 1] += max(max(map(len, lines), default=0) - room, 0)
+        offsets = [0]
+        for width in widths:
+            offsets.append(offsets[-1] + width + 2)
+        made = []
+        for row in rows:
+            for n in range(max((len(lines) for _, _, lines in row), default=0)):
+                parts, at = [], 0
+                for first, _, lines in row:
+                    if n < len(lines) and lines[n]:
+                        parts += [" " * (offsets[first] - at), lines[n]]
+                        at = offsets[first] + len(lines[n])
+                made.append("".join(parts).rstrip())
+        return made
 
 
 def visible_text(html: str) -> str:
@@ -282,14 +371,16 @@ def visible_text(html: str) -> str:
     builder.feed(html)
     builder.close()
     layouts = [Layout()]
-    tables: list[list[list[list[str]]]] = []
+    tables: list[Table] = []
     counters: list[int | None] = []
     preformatted = 0
-    steps: list[tuple[object, bool]] = [(builder.root, True)]
+    steps: list[tuple[object, bool, bool]] = [(builder.root, True, True)]
     while steps:
-        node, entering = steps.pop()
+        node, entering, visible = steps.pop()
         now = layouts[-1]
         if isinstance(node, str):
+            if not visible:
+                continue
             if preformatted:
                 first, *more = node.expandtabs(8).split("\n")
                 now.line += first
@@ -302,10 +393,12 @@ def visible_text(html: str) -> str:
             continue
         tag = node.tag
         if entering:
-            if node.hidden():
+            style = node.style()
+            if node.hidden(style):
                 continue
-            steps.append((node, False))
-            steps += [(child, True) for child in reversed(node.shown())]
+            visible = VISIBILITY.get(style.get("visibility"), visible)
+            steps.append((node, False, visible))
+            steps += [(child, True, visible) for child in reversed(node.shown())]
             if node.boxed():
                 now.text(" ")
             if tag in BLOCK:
@@ -315,9 +408,9 @@ def visible_text(html: str) -> str:
                     now.end_line()
                 elif now.lines:
                     now.lines.append("")
-            elif tag == "img":
+            elif tag == "img" and visible:
                 now.text(node.attributes.get("alt") or "")
-            elif tag == "input" and (node.attributes.get("type") or "text").lower() in ("button", "submit", "reset"):
+            elif tag == "input" and visible and (node.attributes.get("type") or "text").lower() in ("button", "submit", "reset"):
                 now.text(node.attributes.get("value") or "")
             elif tag in ("pre", "textarea"):
                 preformatted += 1
@@ -327,9 +420,11 @@ def visible_text(html: str) -> str:
             elif tag in ("li", "td", "th"):
                 layouts.append(Layout())
             elif tag == "table":
-                tables.append([])
+                tables.append(Table())
+            elif tag in ("thead", "tbody", "tfoot"):
+                tables[-1].end_group()
             elif tag == "tr":
-                tables[-1].append([])
+                tables[-1].rows.append([])
         else:
             if tag in ("pre", "textarea"):
                 preformatted -= 1
@@ -341,15 +436,16 @@ def visible_text(html: str) -> str:
                 mark = "- "
                 if counters and counters[-1] is not None:
                     mark, counters[-1] = f"{counters[-1]}. ", counters[-1] + 1
-                now.block([(mark if i == 0 else " " * len(mark)) + line if line else "" for i, line in enumerate(lines)] if lines else [])
+                first = mark if visible else " " * len(mark)
+                now.block([(first if i == 0 else " " * len(mark)) + line if line else "" for i, line in enumerate(lines)] if lines else [])
             elif tag in ("td", "th"):
                 cell = layouts.pop().finished()
                 now = layouts[-1]
-                if not tables[-1]:
-                    tables[-1].append([])
-                tables[-1][-1].append(cell)
+                tables[-1].add(cell, *node.spans())
+            elif tag in ("thead", "tbody", "tfoot"):
+                tables[-1].end_group()
             elif tag == "table":
-                now.block(aligned(tables.pop()))
+                now.block(tables.pop().lines())
             if node.boxed():
                 now.text(" ")
             if tag in BLOCK:

@@ -1,3 +1,5 @@
+from time import process_time
+
 import pytest
 
 from riskloom.llm.common import set_up
@@ -65,6 +67,49 @@ def test_drawings_formulas_and_forms(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (
+            "<table><tr><th colspan=2>Name<th>Age<tr><td>Ann<td>Lee<td>31</table>",
+            "Name      Age\nAnn  Lee  31",
+        ),
+        ("<table><tr><td rowspan=2>fruit<td>apple<tr><td>pear<tr><td>root<td>beet</table>", "fruit  apple\n       pear\nroot   beet"),
+        (
+            "<table><tr><td rowspan=2 colspan=2>both<td>x<tr><td>y<tr><td>a<td>b<td>c</table>",
+            "both  x\n      y\na  b  c",
+        ),
+        ("<table><tr><td colspan=2>a long heading<td>z<tr><td>a<td>b<td>c</table>", "a long heading  z\na  b            c"),
+        ("<table><thead><tr><td rowspan=0>h<td>i<tbody><tr><td>j<td>k</table>", "h  i\nj  k"),
+        ("<table><tr><td colspan=900>all<td>b<tr><td colspan=x rowspan=-1>c</table>", "all  b\nc"),
+    ],
+)
+def test_spanning_cells_keep_columns_aligned(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div style='visibility:hidden'>no<p style='visibility:visible'>yes<b>too</b></p>no</div>", "yestoo"),
+        ("<div style='visibility:hidden'><i style='visibility:inherit'>no</i><img alt=no></div>", ""),
+        ("<div style='display:none'><p style='visibility:visible'>no</div>", ""),
+        ("<table><tr style='visibility:collapse'><td style='visibility:visible'>no<tr><td>yes</table>", "yes"),
+        ("<details><summary>More</summary>folded<p>folded</details>after", "More\nafter"),
+        ("<details open><summary>More</summary>shown</details>", "More\nshown"),
+    ],
+)
+def test_visibility_is_inherited_and_closed_details_are_folded(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize("page", ["<div>" * 50_000, "<p><table><td>" + "<div>" * 50_000, "<table><td>" * 10_000, "<b></i>" * 50_000])
+def test_deep_pages_take_time_in_line_with_their_length(page):
+    start = process_time()
+    assert visible_text(page + "deep") == "deep"
+    assert process_time() - start < 20
+
+
 def test_rows(spark):
     set_up(spark)
     rows = [(1, None, "old"), (2, "<p>a", "old"), (2, "<p>a", "old")]
