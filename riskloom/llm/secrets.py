@@ -7,7 +7,7 @@ and owners hold the same value. DataFrame functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import stored
@@ -30,59 +30,73 @@ PATTERNS = {
     "token": (r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}+", 0, 24),
 }
 
-SPAN = "struct<kind:string,rank:int,start:int,stop:int,value:string>"
+#: Code points in a piece of a text that is cut up to be masked.
+PIECE = 4096
 #: Owners from which on a value counts as a copied example.
 EXAMPLE_OWNERS = 3
 
 
-def _spans(found: Column, values: Column, gaps: Column, kind: str, least: int) -> Column:
-    """Places of the matches: texts between matches and the matches themselves
-    follow each other, so running lengths give every start."""
-    parts = F.transform(
-        found, lambda x, i: F.struct(x.alias("match"), F.get(values, i).alias("value"), F.get(gaps, i).alias("gap"))
-    )
-    rank = list(PATTERNS).index(kind)
-
-    def step(seen: Column, x: Column) -> Column:
-        start = seen["at"] + F.length(x["gap"])
-        stop = start + F.length(x["match"])
-        span = F.struct(
-            F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), start.alias("start"), stop.alias("stop"), x["value"].alias("value")
-        )
-        wanted = F.length(x["value"]) >= least
-        if kind == GENERIC_KIND:
-            wanted = wanted & x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]")
-        spans = F.when(wanted, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
-        return F.struct(stop.alias("at"), spans.alias("spans"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(parts, begin, step, lambda seen: seen["spans"])
-
-
-def candidate_spans(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with ``candidates``: the spans of all kinds in its whole texts."""
+def matches(df: DataFrame, text: str = "text") -> DataFrame:
+    """``df`` with ``matches``: what the patterns find in its whole texts, kind by
+    kind in text order. Each match has its ``rank`` in ``PATTERNS``, its
+    ``length``, the ``gap`` of text before it and, if it counts, its value's
+    SHA-256 as ``hash``; the value itself is not kept."""
     whole = F.coalesce(F.col(text), F.lit(""))
     found = df.withColumns(
         {f"_found_{k}": F.regexp_extract_all(whole, F.lit(p), F.lit(0)) for k, (p, _, _) in PATTERNS.items()}
     )
-    parts = found.withColumns(
+
+    def listed(rank: int, kind: str) -> Column:
+        pattern, group, least = PATTERNS[kind]
+        match = F.col(f"_found_{kind}")
+        value = F.regexp_extract_all(whole, F.lit(pattern), F.lit(group)) if group else match
+        # The text after the last match is one gap more than there are matches.
+        gaps = F.slice(F.split(whole, pattern, -1), F.lit(1), F.size(match))
+
+        def described(x: Column) -> Column:
+            counts = F.length(x["value"]) >= least
+            if kind == GENERIC_KIND:
+                counts = counts & x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]")
+            return F.struct(
+                F.lit(rank).alias("rank"),
+                F.length(x["gap"]).alias("gap"),
+                F.length(x["match"]).alias("length"),
+                F.when(counts, F.sha2(x["value"], 256)).alias("hash"),
+            )
+
+        parts = F.arrays_zip(match.alias("match"), value.alias("value"), gaps.alias("gap"))
+        return F.when(F.size(match) > 0, F.transform(parts, described)).otherwise(F.array())
+
+    made = found.withColumn("matches", F.concat(*(listed(rank, k) for rank, k in enumerate(PATTERNS))))
+    return made.select(*(F.col(f"`{c}`") for c in df.columns if c != "matches"), "matches")
+
+
+def spans(scanned: DataFrame) -> DataFrame:
+    """One row per span of the texts in ``scanned`` (``row``, ``repository``,
+    ``owner``, ``matches``), without generic tokens that overlap a base span.
+
+    Running sums over a text's matches give their places, and running bounds
+    over its base spans tell what overlaps them: one sorted pass each, however
+    many matches a text has."""
+    each = scanned.where(F.size("matches") > 0).select("row", "repository", "owner", F.posexplode("matches").alias("i", "x"))
+    each = each.select("row", "repository", "owner", "i", "x.*").repartition("row")
+    so_far = Window.partitionBy("row", "rank").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (
+        each.withColumn("stop", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
+        .withColumn("start", F.col("stop") - F.col("length"))
+        .where("hash is not null")
+    )
+    generic = F.col("rank") == list(PATTERNS).index(GENERIC_KIND)
+    up_to_here = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    from_here = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    bounded = placed.withColumns(
         {
-            f"_gaps_{k}": F.when(F.size(f"_found_{k}") > 0, F.split(whole, p, -1)).otherwise(F.array().cast("array<string>"))
-            for k, (p, _, _) in PATTERNS.items()
-        }
-        | {
-            f"_values_{k}": F.when(F.size(f"_found_{k}") > 0, F.regexp_extract_all(whole, F.lit(p), F.lit(group)))
-            .otherwise(F.array().cast("array<string>"))
-            for k, (p, group, _) in PATTERNS.items()
-            if group
+            "reached": F.max(F.when(~generic, F.col("stop"))).over(up_to_here),
+            "next": F.min(F.when(~generic, F.col("start"))).over(from_here),
         }
     )
-    spans = [
-        _spans(F.col(f"_found_{k}"), F.col(f"_values_{k}" if group else f"_found_{k}"), F.col(f"_gaps_{k}"), k, least)
-        for k, (_, group, least) in PATTERNS.items()
-    ]
-    made = parts.withColumn("candidates", F.concat(*spans))
-    return made.select(*(F.col(f"`{c}`") for c in df.columns if c != "candidates"), "candidates")
+    overlaps = F.coalesce(F.col("reached") > F.col("start"), F.lit(False)) | F.coalesce(F.col("next") < F.col("stop"), F.lit(False))
+    return bounded.where(~(generic & overlaps)).select("row", "repository", "owner", "rank", "start", "stop", "hash")
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -104,7 +118,8 @@ def find_secrets(
 ) -> DataFrame:
     """The ``keep`` columns of ``df`` (all when None) and ``secrets``: per row an
     array of spans (code points, ``stop`` exclusive) by start, then kind, with the value's
-    SHA-256, ``n_repositories``, ``n_owners`` and ``live``.
+    SHA-256, ``n_repositories``, ``n_owners``, ``live`` and ``reached``, where the
+    spans before it end.
 
     Spans of the base kinds always stay. A generic token is reported only when
     it is live, that is when fewer than ``EXAMPLE_OWNERS`` owners hold it, and
@@ -120,43 +135,32 @@ def find_secrets(
         F.col(text).alias("text"),
     )
     scanned = stored(
-        candidate_spans(named).select("kept", "repository", "owner", "candidates", F.monotonically_increasing_id().alias("row")),
+        matches(named).select("kept", "repository", "owner", "matches", F.monotonically_increasing_id().alias("row")),
         "secret-candidates",
     )
-    single = scanned.where(F.size("candidates") > 0).select(
-        "row",
-        "repository",
-        "owner",
-        F.explode(F.filter("candidates", lambda x: ~_covered(x, F.col("candidates")))).alias("span"),
-    )
-    single = single.select("*", F.sha2("span.value", 256).alias("hash"))
+    single = spans(scanned)
+    earlier = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     judged = (
         single.join(ownership(single), "hash")
         .withColumn("live", F.col("n_owners") < EXAMPLE_OWNERS)
-        .where(F.col("live") | (F.col("span.kind") != GENERIC_KIND))
+        .withColumn("kind", F.get(F.array(*map(F.lit, PATTERNS)), F.col("rank")))
+        .where(F.col("live") | (F.col("kind") != GENERIC_KIND))
+        .withColumn("reached", F.coalesce(F.max("stop").over(earlier), F.lit(0)))
         .groupBy("row")
         .agg(
             F.sort_array(
                 F.collect_list(
-                    F.struct("span.start", "span.rank", "span.stop", "span.kind", "hash", "n_repositories", "n_owners", "live")
+                    F.struct("start", "rank", "stop", "kind", "hash", "n_repositories", "n_owners", "live", "reached")
                 )
             ).alias("secrets")
         )
     )
     kind = judged.schema["secrets"].dataType
-    marked = scanned.where(F.size("candidates") > 0).join(judged, "row", "left").select("kept", "secrets")
-    clean = scanned.where(F.size("candidates") == 0).select("kept", F.lit(None).cast(kind).alias("secrets"))
+    marked = scanned.where(F.size("matches") > 0).join(judged, "row", "left").select("kept", "secrets")
+    clean = scanned.where(F.size("matches") == 0).select("kept", F.lit(None).cast(kind).alias("secrets"))
     return marked.unionByName(clean).select("kept.*", F.coalesce("secrets", F.array().cast(kind)).alias("secrets"))
 
 
-def _covered(span: Column, spans: Column) -> Column:
-    """A generic token that overlaps a base span adds nothing."""
-    return (span["kind"] == GENERIC_KIND) & F.exists(
-        spans,
-        lambda x: (x["kind"] != GENERIC_KIND) & (x["start"] < span["stop"]) & (span["start"] < x["stop"]),
-    )
-
-
 def secret_digests(found: DataFrame) -> DataFrame:
     """One row per document: counts of the base kinds, SHA-256 of their spans,
     all spans as text, and how many values are live and how many copied examples."""
@@ -183,14 +187,25 @@ def mask_secrets(df: DataFrame, repository: str = "doc_id", owner: str = "source
     together. Texts without a secret, null ones included, stay as they are."""
     found = find_secrets(df, repository, owner, text)
 
-    def step(seen: Column, x: Column) -> Column:
-        label = F.when(x["live"], F.lit("[secret]")).otherwise(F.lit("[example secret]"))
-        before = F.substr(F.col(text), seen["at"] + 1, x["start"] - seen["at"])
-        parts = F.when(x["start"] >= seen["at"], F.concat(seen["parts"], F.array(before, label))).otherwise(seen["parts"])
-        return F.struct(F.greatest(seen["at"], x["stop"]).alias("at"), parts.alias("parts"))
+    def masked(pieces: Column) -> Column:
+        """The text from its pieces, so that no span searches it from the start."""
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(
-        "secrets", begin, step, lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substr(F.col(text), seen["at"] + 1))
-    )
-    return found.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(F.col(text))).drop("secrets")
+        def part(start: Column, stop: Column) -> Column:
+            first, last = (F.floor(x / PIECE).cast("int") for x in (start, stop))
+            head = F.substr(F.get(pieces, first), start % PIECE + 1, F.when(first == last, stop - start).otherwise(F.lit(PIECE)))
+            between = F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+            tail = F.when(first < last, F.substr(F.get(pieces, last), F.lit(1), stop % PIECE))
+            return F.concat(F.coalesce(head, F.lit("")), between, F.coalesce(tail, F.lit("")))
+
+        def labelled(x: Column) -> Column:
+            label = F.when(x["live"], F.lit("[secret]")).otherwise(F.lit("[example secret]"))
+            return F.concat(part(x["reached"], x["start"]), label)
+
+        apart = F.filter("secrets", lambda x: x["start"] >= x["reached"])
+        end = F.array_max(F.transform("secrets", lambda x: x["stop"]))
+        return F.concat(F.array_join(F.transform(apart, labelled), ""), part(end, F.length(text)))
+
+    pieces = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    # As a lambda's argument the pieces are cut once a text, not once a span.
+    whole = F.get(F.transform(F.array(pieces), masked), F.lit(0))
+    return found.withColumn(text, F.when(F.size("secrets") > 0, whole).otherwise(F.col(text))).drop("secrets")
