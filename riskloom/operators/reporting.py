@@ -47,12 +47,18 @@ def in_range(col: F.Column, start, end) -> F.Column:
 def alert_facts(valid_tx: DataFrame, merchants: DataFrame, scores: DataFrame, actions: DataFrame) -> DataFrame:
     """One summary row per alert whose transaction is valid and whose
     merchant exists, with the alert's current review status."""
+    return described_alerts(valid_tx, merchants, scores, review.alert_state(actions, scores)).drop("latest_outcome")
+
+
+def described_alerts(valid_tx: DataFrame, merchants: DataFrame, scores: DataFrame, state: DataFrame) -> DataFrame:
+    """Alert facts with ``latest_outcome``, both from review ``state``
+    (``score_id``, ``status``, ``latest_outcome``)."""
     a = review.alerts(scores)
     tx = valid_tx.select(
         F.col("id").alias("_tx"), "amount", "currency", "channel", "country", F.col("merchant_id").alias("_mid")
     )
     mer = merchants.select(F.col("id").alias("_mer"), F.col("external_ref").alias("merchant_ref")).dropDuplicates(["_mer"])
-    state = review.alert_state(actions, scores).select(F.col("score_id").alias("_sid"), "status")
+    state = state.select(F.col("score_id").alias("_sid"), "status", "latest_outcome")
     joined = (
         a.join(tx, a["transaction_id"] == tx["_tx"], "inner")
         .join(mer, F.col("_mid") == F.col("_mer"), "inner")
@@ -70,6 +76,7 @@ def alert_facts(valid_tx: DataFrame, merchants: DataFrame, scores: DataFrame, ac
         "country",
         F.coalesce(F.col("status"), F.lit("open")).alias("status"),
         F.col("scored_at").alias("created_at"),
+        "latest_outcome",
     )
 
 

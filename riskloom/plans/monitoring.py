@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import features as feat
-from riskloom.operators import ingest, monitoring, quality, rings, splits
+from riskloom.operators import compromise, ingest, monitoring, quality, rings, splits
 from riskloom.plans import batch, feature_job
 from riskloom.session import stored
 from riskloom.sources.tables import TRANSACTION_COLUMNS, Tables
@@ -19,6 +19,13 @@ def find_fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rings.fraud_rings(valid)
 
 
+def find_points_of_compromise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants by how many customers paid there shortly before their first fraud."""
+    t = Tables(spark, tables_dir)
+    valid, _ = quality.validate_transactions(t.transactions, t.accounts, t.merchants)
+    return compromise.points_of_compromise(valid)
+
+
 def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the features and sums them up per day beside the training rows."""
     features = feature_job.read_features(spark, batch.run_features(spark, tables_dir).features_path)
