@@ -27,11 +27,15 @@ def escape(text: str) -> str:
     return re.sub(r"<(\\*)\|", r"<\\\1|", text)
 
 
+def one_line(role: str) -> str:
+    """The role without line breaks, which ``%0A`` stands for, and ``%25`` for a
+    percent sign, so that every role can be read back."""
+    return role.replace("%", "%25").replace("\n", "%0A")
+
+
 def chatml(turns: Turns) -> str:
     """Turns between ``<|im_start|>`` and ``<|im_end|>``; a role is one line."""
-    return "".join(
-        f"<|im_start|>{escape(' '.join(role.splitlines()))}\n{escape(text)}<|im_end|>\n" for role, text in turns
-    )
+    return "".join(f"<|im_start|>{escape(one_line(role))}\n{escape(text)}<|im_end|>\n" for role, text in turns)
 
 
 def turn_spans(turns: Turns, template: Template) -> tuple[str, list[tuple[int, int, int, int]], bool]:
@@ -97,6 +101,11 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def read_role(line: Column) -> Column:
+    """The role that ``one_line`` and ``escape`` made a line of."""
+    return F.replace(F.replace(unescaped(line), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """What a trainer reads back from ``chatml`` renderings: per conversation
     the number of turns, SHA-256 of roles and texts, and length and SHA-256 of
@@ -112,7 +121,7 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         F.transform(
             "spans",
             lambda x: F.struct(
-                unescaped(F.regexp_extract(part(x["start"], x["text_start"]), r"^<\|im_start\|>(.*)\n$", 1)).alias("role"),
+                read_role(F.regexp_extract(part(x["start"], x["text_start"]), r"(?s)^<\|im_start\|>(.*)\n$", 1)).alias("role"),
                 unescaped(part(x["text_start"], x["text_stop"])).alias("text"),
             ),
         ).alias("turns"),
