@@ -1,7 +1,14 @@
-"""Report laws: keyset pages tile the queue; filters are exact matches."""
+"""Reports: keyset pages tile the queue, filters are exact matches, and alerts,
+their details and refused payloads hold the right values."""
 
-from riskloom.operators import reporting
-from riskloom.plans import reviews
+import datetime as dt
+import json
+from collections import defaultdict
+
+from riskloom.operators import ingest, reporting
+from riskloom.plans import reference_sql, reviews, scoring
+
+from .oracle import normalise, sql_rows
 
 
 def test_pages_tile_the_whole_queue(spark, sf001):
@@ -26,3 +33,62 @@ def test_queue_filters_are_exact(spark, sf001):
     rows = reporting.alert_queue(facts, limit=200, status=some.status, channel=some.channel, min_risk=0.5).collect()
     assert rows and all(r.status == some.status and r.channel == some.channel and r.probability >= 0.5 for r in rows)
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_every_score_at_its_threshold_opens_an_alert(spark, odd):
+    made = scoring.create_alerts(spark, odd).collect()
+    want = "SELECT *, 'open' AS status, 'created' AS event, 'system' AS actor FROM risk_scores WHERE probability >= threshold"
+    want = sql_rows(odd, want, ["id", "transaction_id", "probability", "status", "scored_at", "event", "actor"])
+    columns = ["score_id", "transaction_id", "probability", "status", "created_at", "created_event", "created_by"]
+    assert made and normalise([[r[c] for c in columns] for r in made]) == normalise(want)
+    ids = {r["score_id"]: r["alert_id"] for r in made}
+    assert len(set(ids.values())) == len(made)
+    assert {r["score_id"]: r["alert_id"] for r in scoring.create_alerts(spark, odd).collect()} == ids
+
+
+def test_alert_details_hold_history_and_decisions_in_order(spark, odd):
+    event = ["event_type", "from_status", "to_status", "actor_ref", "created_at"]
+    decision = ["action_id", "outcome", "note", "actor_ref", "requested_at"]
+    history, decisions = defaultdict(list), defaultdict(list)
+    for score, _, *row in sorted(sql_rows(odd, reference_sql("alert_audit_history"), ["score_id", "position", *event]), key=lambda x: x[:2]):
+        history[score].append(row)
+    made = sql_rows(odd, reference_sql("record_decisions"), ["score_id", "accepted", *decision])
+    for score, accepted, *row in sorted(made, key=lambda x: (x[-1], x[2])):
+        if accepted:
+            decisions[score].append(row)
+    models = "SELECT s.id, s.model_version_id, m.name, m.version FROM risk_scores s LEFT JOIN model_versions m ON m.id = s.model_version_id"
+    models = {r[0]: r[1:] for r in sql_rows(odd, models, ["id", "model_version_id", "name", "version"])}
+    details = reviews.alert_details(spark, odd).collect()
+    facts = {r["alert_id"]: r for r in reviews.alert_facts(spark, odd).collect()}
+    assert {r["alert_id"] for r in details} == set(facts) and len(details) == len(facts) > 0
+    for r in details:
+        key = r["alert_id"]
+        assert all(r[c] == facts[key][c] for c in ("transaction_id", "probability", "amount", "status", "created_at"))
+        assert (r["model_version_id"], r["model_name"], r["model_version"]) == models[key]
+        assert normalise([(i, *x) for i, x in enumerate(r["history"])]) == normalise([(i, *x) for i, x in enumerate(history[key])])
+        assert normalise([(i, *x) for i, x in enumerate(r["decisions"])]) == normalise([(i, *x) for i, x in enumerate(decisions[key])])
+    assert any(r["decisions"] for r in details) and any(len(r["history"]) > 1 for r in details)
+
+
+def test_refused_payloads_are_kept_without_their_secrets(spark):
+    """The card number and the password are made up for the test."""
+    at = dt.datetime(2025, 7, 1)
+    body = json.dumps({"id": "a", "extra": [{"card_number": "4000111122223333", "Password": "open"}], "region": "NY"})
+    rows = [
+        (1, at, "created", [], body),
+        (2, at, "retry", [], body),
+        (3, at, "invalid", ["extra"], body),
+        (4, at, "conflict", ["left over"], body),
+        (5, at, "unknown_reference", [], "{}"),
+        (6, at, "invalid", ["body"], '{"password": "open'),
+    ]
+    schema = "seq long, received_at timestamp, disposition string, error_fields array<string>, body string"
+    kept = {r["seq"]: r for r in ingest.quarantine(spark.createDataFrame(rows, schema)).collect()}
+    assert {k: (r["disposition"], r["error_fields"]) for k, r in kept.items()} == {
+        3: ("invalid", ["extra"]), 4: ("conflict", []), 5: ("unknown_reference", []), 6: ("invalid", ["body"]),
+    }
+    for seq in (3, 4):
+        read = json.loads(kept[seq]["body"])
+        assert (read["id"], read["region"]) == ("a", "NY") and set(read["extra"][0]) == {"card_number", "Password"}
+        assert "4000111122223333" not in kept[seq]["body"] and '"open"' not in kept[seq]["body"]
+    assert kept[5]["body"] == "{}" and kept[6]["body"] is None
