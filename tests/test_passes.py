@@ -1,10 +1,12 @@
 """Work that grows with the ledger is done once per query, and rows that need no
 shuffle are left where they are."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import quality, windows
+from riskloom.operators import ingest, quality, windows
 from riskloom.sources.tables import Tables
 
 
@@ -24,3 +26,21 @@ def test_whole_keys_have_the_totals_of_bucketed_ones(spark):
     stats = windows.trailing_stats(marked, "k", "t", "v", {"a": 7_200, "b": 86_400})
     plain = windows.trailing_stats(rows, "k", "t", "v", {"a": 7_200, "b": 86_400})
     assert sorted(map(tuple, stats.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_busy_and_ordinary_accounts_have_the_same_payload_history(spark, monkeypatch):
+    # Made up for the test: late, simultaneous and repeated payloads with very large amounts.
+    created = spark.range(120).select(
+        (F.col("id") % 110).alias("seq"),
+        (F.col("id") % 3).cast("string").alias("account_id"),
+        F.timestamp_seconds(F.pmod(F.xxhash64("id"), F.lit(50)) * 1_800).alias("event_time"),
+        (F.lit(Decimal("9999999999999000.01")) + F.col("id")).cast("decimal(18,2)").alias("amount"),
+    )
+
+    def history():
+        rows = ingest.payload_history(created).collect()
+        return {tuple(r) for r in rows if r.p_count_1h or r.p_count_30d}
+
+    whole = history()
+    monkeypatch.setattr(windows, "WHOLE_ROWS", 0)
+    assert whole and whole == history()
