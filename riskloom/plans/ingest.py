@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import ingest, payloads, quality
-from riskloom.session import scratch_path
+from riskloom.session import scratch_path, stored
 from riskloom.sources import published
 from riskloom.sources.tables import Tables
 
@@ -25,6 +25,13 @@ def classified_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.classify(t.payloads, _ledger(t), t.accounts, t.merchants)
 
 
+def _stored_ingest(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The columns of the ledger that ingest reads and the classified payloads,
+    each worked out once: history takes several passes over both."""
+    ledger = stored(_ledger(t).select(*ingest.LEDGER_COLUMNS), "ledger")
+    return ledger, stored(ingest.classify(t.payloads, ledger, t.accounts, t.merchants), "classified-payloads")
+
+
 def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.validate_payloads(Tables(spark, tables_dir).payloads).select("seq", "is_valid", "error_fields")
 
@@ -43,8 +50,7 @@ def classify_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    ledger = _ledger(t)
-    classified = ingest.classify(t.payloads, ledger, t.accounts, t.merchants)
+    ledger, classified = _stored_ingest(t)
     return ingest.history_context(classified, ledger).select(
         "seq",
         "transaction_id",

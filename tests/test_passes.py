@@ -7,9 +7,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import ingest, quality, windows
+from riskloom.plans import ingest as ingest_plans
 from riskloom.sources.tables import Tables
 
 
+def counted(rows, column, seen):
+    """``rows``, adding one to ``seen`` whenever a value of ``column`` is worked out."""
+
+    def look(value):
+        seen.add(1)
+        return value
+
+    return rows.withColumn(column, F.udf(look, rows.schema[column].dataType)(column))
+
+
+def test_ingest_history_works_out_the_ledger_once(spark, monkeypatch, sf0001):
+    ledger = ingest_plans._ledger(Tables(spark, sf0001))
+    seen = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(ingest_plans, "_ledger", lambda _: counted(ledger, "account_id", seen))
+    assert ingest_plans.history_context(spark, sf0001).count() > 0
+    assert seen.value == ledger.count()
+
+
 @pytest.mark.parametrize("held", [0, 10])
 def test_only_rows_of_repeated_ids_are_compared(spark, monkeypatch, sf0001, held):
     monkeypatch.setattr(quality, "HELD_HASHES", held)
