@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import contract
 from riskloom.operators import ingest, quality, windows
+from riskloom.plans import batch
 from riskloom.plans import ingest as ingest_plans
 from riskloom.sources.tables import Tables
 
@@ -21,6 +23,19 @@ def counted(rows, column, seen):
     return rows.withColumn(column, F.udf(look, rows.schema[column].dataType)(column))
 
 
+@pytest.mark.parametrize("query", [batch.class_weights, batch.chronological_split])
+def test_features_are_worked_out_once(spark, monkeypatch, query):
+    # Made up for the test: every fifth transaction is fraud.
+    names = [F.rand(i).alias(n) for i, n in enumerate(contract.FEATURE_NAMES)]
+    rows = spark.range(200).select(
+        F.col("id").cast("string"), F.timestamp_seconds(F.col("id") * 60).alias("event_time"), (F.col("id") % 5 == 0).alias("is_fraud"), *names
+    )
+    seen = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(batch, "_features", lambda *_: counted(rows, "id", seen))
+    query(spark, "").collect()
+    assert seen.value == 200
+
+
 def test_ingest_history_works_out_the_ledger_once(spark, monkeypatch, sf0001):
     ledger = ingest_plans._ledger(Tables(spark, sf0001))
     seen = spark.sparkContext.accumulator(0)
