@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom import contract
 from riskloom.operators import ingest, quality, windows
-from riskloom.plans import batch
+from riskloom.plans import batch, training
 from riskloom.plans import ingest as ingest_plans
 from riskloom.sources.tables import Tables
 
@@ -23,7 +23,7 @@ def counted(rows, column, seen):
     return rows.withColumn(column, F.udf(look, rows.schema[column].dataType)(column))
 
 
-@pytest.mark.parametrize("query", [batch.class_weights, batch.chronological_split])
+@pytest.mark.parametrize("query", [batch.class_weights, batch.chronological_split, training.train_logistic_baseline])
 def test_features_are_worked_out_once(spark, monkeypatch, query):
     # Made up for the test: every fifth transaction is fraud.
     names = [F.rand(i).alias(n) for i, n in enumerate(contract.FEATURE_NAMES)]
