@@ -1,7 +1,10 @@
 """Work that grows with the ledger is done once per query, and rows that need no
 shuffle are left where they are."""
 
+import json
+import uuid
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from riskloom import contract
 from riskloom.operators import ingest, quality, windows
 from riskloom.plans import batch, training
 from riskloom.plans import ingest as ingest_plans
-from riskloom.sources.tables import Tables
+from riskloom.sources.tables import SCHEMAS
 
 
 def counted(rows, column, seen):
@@ -36,22 +39,38 @@ def test_features_are_worked_out_once(spark, monkeypatch, query):
     assert seen.value == 200
 
 
-def test_ingest_history_works_out_the_ledger_once(spark, monkeypatch, sf0001):
-    ledger = ingest_plans._ledger(Tables(spark, sf0001))
+def transactions(spark, ids):
+    """Transactions made up for the test, one per id."""
+    columns = {"id": "id", "account_id": "'a'", "merchant_id": "'m'", "event_time": "timestamp '2025-07-01 10:00:00'", "amount": "10", "currency": "'USD'"}
+    fields = [f.split() for f in SCHEMAS["transactions"].split(", ")]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string")
+    return rows.selectExpr(*[f"cast({columns.get(name, 'null')} as {kind}) {name}" for name, kind in fields])
+
+
+def test_ingest_history_works_out_the_ledger_once(spark, monkeypatch):
+    # Made up for the test: one new payload of an account with 50 transactions.
+    ids = {"id": str(uuid.UUID(int=1)), "accountId": str(uuid.UUID(int=2)), "merchantId": str(uuid.UUID(int=3))}
+    more = {"eventTime": "2025-07-01T10:30:00Z", "amount": "47.60", "currency": "USD", "channel": "wallet", "country": "US"}
+    body = json.dumps(ids | more | {"region": "NY", "deviceId": "dv-000-009b6bfb37a8", "ipHash": "9" * 64})
+    tables = SimpleNamespace(
+        payloads=spark.sql("select 1L seq, timestamp '2025-07-01 10:31:00' received_at").withColumn("body", F.lit(body)),
+        accounts=spark.createDataFrame([(ids["accountId"], "US")], "id string, home_country string"),
+        merchants=spark.createDataFrame([(ids["merchantId"], "low")], "id string, risk_tier string"),
+    )
+    ledger = transactions(spark, [str(uuid.UUID(int=i)) for i in range(100, 150)]).withColumn("account_id", F.lit(ids["accountId"]))
     seen = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(ingest_plans, "Tables", lambda *_: tables)
     monkeypatch.setattr(ingest_plans, "_ledger", lambda _: counted(ledger, "account_id", seen))
-    assert ingest_plans.history_context(spark, sf0001).count() > 0
-    assert seen.value == ledger.count()
+    assert [r.account_tx_count_1h for r in ingest_plans.history_context(spark, "").collect()] == [50]
+    assert seen.value == 50
 
 
 @pytest.mark.parametrize("held", [0, 10])
-def test_only_rows_of_repeated_ids_are_compared(spark, monkeypatch, sf0001, held):
+def test_only_rows_of_repeated_ids_are_compared(spark, monkeypatch, held):
     monkeypatch.setattr(quality, "HELD_HASHES", held)
-    some = Tables(spark, sf0001).transactions.dropDuplicates(["id"]).where("id is not null").limit(20).localCheckpoint()
-    twice = some.orderBy("id").limit(3)
-    nameless = some.limit(2).withColumn("id", F.lit(None).cast("string"))
-    once, others = quality.by_repetition(some.unionByName(twice).unionByName(nameless))
-    assert once.count() == 17 and others.count() == 8
+    once, others = quality.by_repetition(transactions(spark, ["a", "b", "c", "b", None, "d", None, "b"]))
+    assert sorted(r.id for r in once.collect()) == ["a", "c", "d"]
+    assert sorted(r.id or "" for r in others.collect()) == ["", "", "b", "b", "b"]
 
 
 def test_whole_keys_have_the_totals_of_bucketed_ones(spark):
