@@ -97,3 +97,20 @@ def test_busy_and_ordinary_accounts_have_the_same_payload_history(spark, monkeyp
     whole = history()
     monkeypatch.setattr(windows, "WHOLE_ROWS", 0)
     assert whole and whole == history()
+
+
+def test_validation_looks_for_repeated_ids_once(spark, monkeypatch):
+    accounts = spark.createDataFrame([("a", "US", "NY")], "id string, home_country string, home_region string")
+    merchants = spark.createDataFrame([("m", "low", "r")], "id string, risk_tier string, external_ref string")
+    tables = (transactions(spark, ["x", "y", "x", "z"]).fillna("web").fillna(False), accounts, merchants)
+    looks, look = [], quality.by_repetition
+    monkeypatch.setattr(quality, "by_repetition", lambda rows: looks.append(rows) or look(rows))
+    monkeypatch.setattr(batch, "_inputs", lambda *_: tables)
+    parts = quality.validate_transactions(*tables)
+    assert len(looks) == 1
+    written = batch.validate_transactions(spark, "")
+    assert len(looks) == 2
+    valid, quarantined = (sorted(tuple(r) for r in part.collect()) for part in parts)
+    assert (len(valid), len(quarantined)) == (3, 1)
+    assert sorted(tuple(r) for r in written.where("quarantine_reason is not null").collect()) == quarantined
+    assert sorted(tuple(r)[:-1] for r in written.where("quarantine_reason is null").collect()) == valid
