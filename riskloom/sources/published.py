@@ -30,7 +30,7 @@ def publish(rows: DataFrame, root: str) -> DataFrame:
     ``root`` and returns them as published."""
     spark = rows.sparkSession
     folder = f"data-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{root}/{folder}")
+    rows.write.option("compression", "zstd").parquet(f"{root}/{folder}")
     latest = _latest(spark, root)
     switch = spark.createDataFrame([(latest[0] + 1 if latest else 1, folder)], VERSIONS)
     switch.coalesce(1).write.mode("append").parquet(f"{root}/versions")

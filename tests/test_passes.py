@@ -114,3 +114,18 @@ def test_validation_looks_for_repeated_ids_once(spark, monkeypatch):
     assert (len(valid), len(quarantined)) == (3, 1)
     assert sorted(tuple(r) for r in written.where("quarantine_reason is not null").collect()) == quarantined
     assert sorted(tuple(r)[:-1] for r in written.where("quarantine_reason is null").collect()) == valid
+
+
+@pytest.mark.parametrize("held", [0, 10])
+def test_ledger_rows_are_hashed_where_they_are(spark, monkeypatch, held):
+    monkeypatch.setattr(quality, "HELD_HASHES", held)
+    monkeypatch.setattr(ingest, "stored", lambda rows, _: rows)
+    ledger, asked = transactions(spark, ["A", "b", "c", None]), spark.createDataFrame([("a",), ("c",), ("d",)], "transaction_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ingest.ledger_hashes(ledger, asked)
+        every = {r._lid: r._lhash for r in ingest.ledger_hashes(ledger).collect()}
+        assert {r._lid: r._lhash for r in found.collect()} == {k: every[k] for k in ("a", "c")}
+        assert ("BroadcastHashJoin" in found._jdf.queryExecution().toString()) == (held > 0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
