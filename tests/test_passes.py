@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom import contract
 from riskloom.operators import ingest, quality, windows
-from riskloom.plans import batch, training
+from riskloom.plans import batch, feature_job, training
 from riskloom.plans import ingest as ingest_plans
+from riskloom.session import stored
 from riskloom.sources.tables import SCHEMAS
 
 
@@ -129,3 +130,11 @@ def test_ledger_rows_are_hashed_where_they_are(spark, monkeypatch, held):
         assert ("BroadcastHashJoin" in found._jdf.queryExecution().toString()) == (held > 0)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_working_copies_and_features_are_packed_tightly(spark, tmp_dir):
+    rows = spark.sql("select '1' id, 'a' account_id, timestamp '2025-07-01 10:00:00' event_time, date '2025-07-01' event_date")
+    feature_job.write_features(rows, f"{tmp_dir}/features")
+    for written in (stored(rows, "rows"), spark.read.parquet(f"{tmp_dir}/features")):
+        assert all(f.endswith(".zstd.parquet") for f in written.inputFiles())
+        assert written.select(*rows.columns).collect() == rows.collect()
